@@ -19,9 +19,9 @@ def parse_sheet_date(cell: Column) -> Column:
     cannot shift the result.
     """
     return F.coalesce(
-        F.try_to_date(cell, F.lit("yyyy-MM-dd")).cast("timestamp_ntz"),
+        F.try_to_date(cell, "yyyy-MM-dd").cast("timestamp_ntz"),
         F.when(cell.rlike(_DATETIME_RE), cell.try_cast("timestamp_ntz")),
-        F.try_to_date(cell, F.lit("dd/MM/yyyy")).cast("timestamp_ntz"),
+        F.try_to_date(cell, "dd/MM/yyyy").cast("timestamp_ntz"),
     )
 
 
@@ -43,3 +43,8 @@ def sunday_week_start(d: Column) -> Column:
 def sunday_week_number(d: Column) -> Column:
     """Week of year with weeks starting on Sunday; days before the first Sunday are week 0."""
     return F.floor((F.dayofyear(d) + 7 - F.dayofweek(d)) / 7).cast("int")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -1,0 +1,122 @@
+"""Expense fact maintenance: incremental sync from the document feed, merge counts, history."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlark.operators import documents as docs_op
+from ledgerlark.operators.merge import MergeSpec, merge_rows
+from ledgerlark.schemas import EXPENSE_BUSINESS, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS
+from ledgerlark.sources.sinks import warehouse_root, write_counted, write_version
+from ledgerlark.sources.tables import read_table, table_path
+
+DEFAULT_RUN_DATE = "2027-01-01"
+# Documents changed up to this many days before the fact's newest change are pulled again.
+LOOKBACK_DAYS = 7
+
+
+def expense_spec(null_safe: bool = False) -> MergeSpec:
+    """Upsert rules of the expense fact: key (exp_id, user_id), 18 business columns,
+    and a version guard so an older document never overwrites a newer row."""
+    return MergeSpec(
+        keys=EXPENSE_KEYS, tracked=EXPENSE_BUSINESS, updated=EXPENSE_BUSINESS, columns=EXPENSE_COLUMNS,
+        null_safe=null_safe, guard=lambda f, s: s("updated_dt") >= f("updated_dt"),
+    )
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document feed, read with its declared nested schema."""
+    return spark.read.schema(EXPENSE_DOC).parquet(table_path(folder, "expense_docs"))
+
+
+def sync_window(fact: DataFrame, run_date: str):
+    """``[date(max updated_dt) - 7 days, run_date + 1 day)``; ``(None, None)`` for an empty fact."""
+    hwm = fact.agg(F.max("updated_dt").alias("m")).first()["m"]
+    if hwm is None:
+        return None, None
+    low = dt.datetime.combine(hwm.date() - dt.timedelta(days=LOOKBACK_DAYS), dt.time())
+    high = dt.datetime.combine(dt.date.fromisoformat(run_date) + dt.timedelta(days=1), dt.time())
+    return low.isoformat(sep=" "), high.isoformat(sep=" ")
+
+
+def windowed_stage(spark: SparkSession, folder: str, fact: DataFrame, run_date: str) -> DataFrame:
+    low, high = sync_window(fact, run_date)
+    docs = docs_op.change_window(read_documents(spark, folder), low, high)
+    return docs_op.stage_rows(docs, read_table(spark, folder, "members"))
+
+
+def merged_expenses(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
+                    null_safe: bool = False) -> DataFrame:
+    """The new expense fact (with ``merge_action``) after the windowed incremental sync."""
+    fact = read_table(spark, folder, "expense_fact")
+    return merge_rows(fact, windowed_stage(spark, folder, fact, run_date), expense_spec(null_safe), run_date)
+
+
+def _ensure_table(spark: SparkSession, path: str, schema) -> None:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+    except Exception:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
+def sync_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
+                         null_safe: bool = False, warehouse: str | None = None) -> DataFrame:
+    """Incremental expense sync: stage the windowed documents, merge them into the fact,
+    write the merged fact as a new version, report counts, and empty the stage."""
+    root = warehouse_root(spark, warehouse)
+    stage_path = f"{root}/expense_stage"
+    _ensure_table(spark, stage_path, EXPENSE_FACT)
+    fact = read_table(spark, folder, "expense_fact")
+    write_counted(windowed_stage(spark, folder, fact, run_date), stage_path)
+    stage = spark.read.parquet(stage_path)
+    merged = merge_rows(fact, stage, expense_spec(null_safe), run_date)
+    out = write_version(merged, root, "expense_fact")
+    counts = {r["merge_action"]: r["count"] for r in out.groupBy("merge_action").count().collect()}
+    spark.createDataFrame([], EXPENSE_FACT).write.mode("overwrite").parquet(stage_path)
+    from ledgerlark.sources.sinks import log
+    log.info("expense sync %s: %s", run_date, counts)
+    return out.select(*EXPENSE_COLUMNS)
+
+
+def sync_expense_changes_null_safe(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
+                                   warehouse: str | None = None) -> DataFrame:
+    """As :func:`sync_expense_changes`, but a change to or from null also rewrites a row."""
+    return sync_expense_changes(spark, folder, run_date, null_safe=True, warehouse=warehouse)
+
+
+def merge_counts(merged: DataFrame, stage: DataFrame) -> DataFrame:
+    """Per stage key action (inserted, updated, unchanged) with the fact rows rewritten."""
+    acts = merged.where(F.col("merge_action") != "kept").select(*EXPENSE_KEYS, "merge_action")
+    tagged = acts.unionByName(stage.select(*EXPENSE_KEYS, F.lit("stage").alias("merge_action")))
+    is_upd = F.col("merge_action") == "updated"
+    one = tagged.agg(
+        F.count_if(F.col("merge_action") == "inserted").alias("ins"),
+        F.count_distinct(F.when(is_upd, F.struct(*EXPENSE_KEYS))).alias("upd"),
+        F.count_if(is_upd).alias("upd_rows"),
+        F.count_if(F.col("merge_action") == "stage").alias("total"),
+    )
+    none = F.lit(None).cast("bigint")
+    rows = F.array(
+        F.struct(F.lit("inserted").alias("action"), F.col("ins").alias("rows"), none.alias("fact_rows_updated")),
+        F.struct(F.lit("updated").alias("action"), F.col("upd").alias("rows"), F.col("upd_rows").alias("fact_rows_updated")),
+        F.struct(F.lit("unchanged").alias("action"), (F.col("total") - F.col("ins") - F.col("upd")).alias("rows"),
+                 none.alias("fact_rows_updated")),
+    )
+    return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def expense_merge_counts(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    fact = read_table(spark, folder, "expense_fact")
+    stage = windowed_stage(spark, folder, fact, run_date)
+    return merge_counts(merge_rows(fact, stage, expense_spec(), run_date), stage)
+
+
+def expense_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return docs_op.version_history(read_documents(spark, folder))
+
+
+def share_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    return docs_op.share_mismatches(read_documents(spark, folder))
