@@ -17,8 +17,26 @@ from ledgerlark.functions.dates import month_start
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Largest estimated size (bytes) of a side broadcast without counting it.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound derived from the files it reads)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows (checked with one small job)."""
+    """Hint a broadcast when ``df`` is provably small, else leave the join to a shuffle.
+
+    The optimizer's size estimate is checked first (free); when it is too large
+    to decide, the rows are counted with one small job and compared to ``max_rows``.
+    """
+    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -1,0 +1,55 @@
+"""The expense document feed applied to the expense fact as a stream of micro-batches.
+
+No watermark and no time window: a late edit or soft delete of an expense of
+any age must still land.  Order of arrival does not matter because a stage row
+older than the key's current fact row is ignored (the version guard), and a
+replayed batch rewrites its own version folder from the same input version.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlark.operators import documents as docs_op
+from ledgerlark.operators.merge import merge_rows
+from ledgerlark.plans.expenses import DEFAULT_RUN_DATE, expense_spec
+from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_DOC
+from ledgerlark.session import shared_dir
+from ledgerlark.sources.tables import read_table, table_path
+from ledgerlark.streaming import versions
+from ledgerlark.streaming.versions import feed_pattern
+
+
+def start(spark: SparkSession, feed: str, start_fact: str, members: DataFrame, out_dir: str,
+          checkpoint: str, run_date: str = DEFAULT_RUN_DATE, files_per_batch: int = 1,
+          available_now: bool = True):
+    """Start the stream over the document files under ``feed`` (a folder or glob).
+
+    ``start_fact`` is the fact version the first batch merges into; every batch
+    writes ``out_dir/batch=<id>``.  Returns the ``StreamingQuery``.
+    """
+    docs = spark.readStream.schema(EXPENSE_DOC).option("maxFilesPerTrigger", files_per_batch).parquet(feed_pattern(feed))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        prev = versions.latest_below(spark, out_dir, batch_id) or start_fact
+        fact = spark.read.parquet(prev)
+        stage = docs_op.stage_rows(batch, members)
+        merged = merge_rows(fact, stage, expense_spec(), run_date).select(*EXPENSE_COLUMNS)
+        merged.write.mode("overwrite").parquet(versions.version_path(out_dir, batch_id))
+
+    w = docs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def stream_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
+                           work_dir: str | None = None) -> DataFrame:
+    """Consume every document of the feed table into the expense fact and return the final version."""
+    work = work_dir or f"{shared_dir(spark)}/streams/expenses-{uuid.uuid4().hex[:8]}"
+    q = start(spark, table_path(folder, "expense_docs"), table_path(folder, "expense_fact"),
+              read_table(spark, folder, "members"), f"{work}/fact", f"{work}/checkpoint", run_date)
+    q.awaitTermination()
+    last = versions.latest(spark, f"{work}/fact")
+    return spark.read.parquet(last or table_path(folder, "expense_fact")).select(*EXPENSE_COLUMNS)

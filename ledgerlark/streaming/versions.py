@@ -1,0 +1,52 @@
+"""Per-batch table versions: each micro-batch writes ``batch=<id>`` under a table folder.
+
+A batch's output folder is overwritten when the batch is replayed after a
+stop, and the input of batch N is the newest *completed* version below N, so
+re-running a batch reproduces exactly the same version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def completed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids under ``table_dir`` whose write finished (``_SUCCESS`` present), ascending."""
+    p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/batch={batch_id}"
+
+
+def latest_below(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
+    """Folder of the newest completed version written by a batch before ``batch_id``."""
+    done = [b for b in completed_batches(spark, table_dir) if b < batch_id]
+    return version_path(table_dir, done[-1]) if done else None
+
+
+def latest(spark: SparkSession, table_dir: str) -> str | None:
+    done = completed_batches(spark, table_dir)
+    return version_path(table_dir, done[-1]) if done else None
+
+
+def feed_pattern(path: str) -> str:
+    """A file source needs a folder or a glob; a single file is turned into a one-file glob."""
+    path = path.rstrip("/")
+    if path.endswith(".parquet") and "*" not in path and "[" not in path:
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
