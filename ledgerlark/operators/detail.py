@@ -44,8 +44,8 @@ def expense_detail(stage: DataFrame, members: DataFrame) -> DataFrame:
         slot_share("owed_share", 1).alias("owed_1"),
     )
     per_exp = Window.partitionBy("exp_id")
-    for c in ("paid_0", "paid_1", "owed_0", "owed_1"):
-        rows = rows.withColumn(f"ex_{c}", F.sum(c).over(per_exp).cast(MONEY))
+    rows = rows.select("*", *[F.sum(c).over(per_exp).cast(MONEY).alias(f"ex_{c}")
+                              for c in ("paid_0", "paid_1", "owed_0", "owed_1")])
 
     dups = duplicate_keys(stage).select("group_id", "date", "exp_cost", F.lit(1).alias("is_dup"))
     rows = rows.join(dups, ["group_id", "date", "exp_cost"], "left")

@@ -73,9 +73,9 @@ def fill_months(base: DataFrame, totals: DataFrame, values: list[str], zero_fill
     j = base.join(totals, ["group_id", "person", "month_date"], "left")
     if not zero_fill:
         return j
-    for v in values:
-        j = j.withColumn(v, F.when(F.coalesce(F.col(f"{v}__n"), F.lit(0)) == 0, F.lit(0.0)).otherwise(F.col(v)))
-    return j
+    filled = {v: F.when(F.coalesce(F.col(f"{v}__n"), F.lit(0)) == 0, F.lit(0.0)).otherwise(F.col(v)).alias(v)
+              for v in values}
+    return j.select(*[filled.get(c, F.col(c)) for c in j.columns])
 
 
 def expense_name(value: str, measure: str) -> str:
@@ -124,8 +124,8 @@ def overview(months: DataFrame, members: DataFrame, expense_totals: DataFrame, i
     totals = expense_totals.join(income_totals, ["group_id", "person", "month_date"], "full")
     values = ["income", "expense", *SPENDING_GROUPS]
     s = monthly_series(months, members, totals, values, zero_fill)
-    for m in MEASURES:
-        s = s.withColumn(f"net_savings_{m}", F.col(f"income_amount_{m}") - F.col(f"expense_amount_{m}"))
+    s = s.select("*", *[(F.col(f"income_amount_{m}") - F.col(f"expense_amount_{m}")).alias(f"net_savings_{m}")
+                        for m in MEASURES])
     sv = savings.select(
         F.col("group_id").alias("sv_group_id"), F.col("person").alias("sv_person"),
         F.col("month_date").alias("sv_from"), F.col("month_date_to").alias("sv_to"), "total_savings_amount")
@@ -140,8 +140,8 @@ def overview(months: DataFrame, members: DataFrame, expense_totals: DataFrame, i
     by_year = Window.partitionBy(*SERIES_KEYS).orderBy("year_num").rangeBetween(-1, -1)
     running = Window.partitionBy(*SERIES_KEYS).orderBy("month_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    s = s.withColumn("amount_ly_all_holiday", F.sum("amount_ty_holiday").over(by_year))
-    s = s.withColumn("net_savings_rolling", F.sum("net_savings_ty").over(running))
+    s = s.select("*", F.sum("amount_ty_holiday").over(by_year).alias("amount_ly_all_holiday"),
+                 F.sum("net_savings_ty").over(running).alias("net_savings_rolling"))
     s = s.withColumn("total_savings_amount_est",
                      F.coalesce(F.col("total_savings_amount"), F.col("net_savings_rolling")))
     return s.select(
