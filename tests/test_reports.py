@@ -122,3 +122,38 @@ def test_calendar_labels(spark):
     assert got[dt.date(2024, 2, 29)]["year_month_report"] == "Last Month"
     assert got[dt.date(2024, 2, 29)]["date_ly"] == dt.date(2023, 2, 28)
     assert got[dt.date(2024, 3, 2)]["year_month_report"] == "This Month" and got[dt.date(2024, 3, 2)]["month_index"] == 3
+
+
+def test_net_and_running_savings(spark):
+    months, people, _ = series(spark, [], n=3)
+    days = [dt.date(2022, m, 1) for m in (1, 2, 3)]
+    exp = spark.createDataFrame([(1, "ann", d, float(v), 1) for d, v in zip(days, (30, 20, 60))],
+                                "group_id long, person string, month_date date, expense double, expense__n long")
+    for g in mon.SPENDING_GROUPS:
+        exp = exp.withColumn(g, F.lit(None).cast("double")).withColumn(f"{g}__n", F.lit(0).cast("long"))
+    inc = spark.createDataFrame([(1, "ann", days[0], 100.0, 1), (1, "ann", days[2], 100.0, 1)],
+                                "group_id long, person string, month_date date, income double, income__n long")
+    sv = spark.createDataFrame([], "group_id long, person string, month_date date, month_date_to date, total_savings_amount double")
+    out = sorted(mon.overview(months, people, exp, inc, sv).collect(), key=lambda r: r["month_date"])
+    assert [r["net_savings_ty"] for r in out] == [70, None, 40]
+    assert [r["net_savings_rolling"] for r in out] == [70, 70, 110]
+    assert [r["total_savings_amount_est"] for r in out] == [70, 70, 110]
+    zero = sorted(mon.overview(months, people, exp, inc, sv, zero_fill=True).collect(), key=lambda r: r["month_date"])
+    assert [r["net_savings_ty"] for r in zero] == [70, -20, 40]
+    assert [r["net_savings_rolling"] for r in zero] == [70, 50, 90]
+    assert [r["amount_ty_holiday"] for r in zero] == [0, 0, 0]
+
+
+def test_last_years_holiday_total(spark):
+    months, people, _ = series(spark, [], n=24)
+    rows = [(1, "ann", dt.date(2022, 3, 1), 100.0), (1, "ann", dt.date(2022, 8, 1), 200.0)]
+    exp = spark.createDataFrame(rows, "group_id long, person string, month_date date, holiday double")
+    exp = exp.select("*", F.lit(1).cast("long").alias("holiday__n"), F.col("holiday").alias("expense"),
+                     F.lit(1).cast("long").alias("expense__n"))
+    for g in ("dining_out", "groceries", "other"):
+        exp = exp.withColumn(g, F.lit(None).cast("double")).withColumn(f"{g}__n", F.lit(0).cast("long"))
+    inc = spark.createDataFrame([], "group_id long, person string, month_date date, income double, income__n long")
+    sv = spark.createDataFrame([], "group_id long, person string, month_date date, month_date_to date, total_savings_amount double")
+    out = {r["month_date"]: r["amount_ly_all_holiday"] for r in mon.overview(months, people, exp, inc, sv).collect()}
+    assert all(out[dt.date(2023, m, 1)] == 300 for m in range(1, 13))
+    assert all(out[dt.date(2022, m, 1)] is None for m in range(1, 13))
