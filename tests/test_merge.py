@@ -112,3 +112,14 @@ def test_stream_restart_equals_one_merge(spark):
     final = spark.read.parquet(versions.latest(spark, out)).select(*EXPENSE_COLUMNS)
     assert len(versions.completed_batches(spark, out)) >= 2
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_sync_window_looks_back_seven_days(spark):
+    from ledgerlark.plans.expenses import sync_window
+    f = spark.createDataFrame([(dt.datetime(2024, 3, 10, 15),), (dt.datetime(2024, 1, 1),)], "updated_dt timestamp_ntz")
+    assert sync_window(f, RUN) == ("2024-03-03 00:00:00", "2027-01-02 00:00:00")
+    assert sync_window(f.limit(0), RUN) == (None, None)
+    d = spark.createDataFrame([doc(1, "2024-03-02T23:59:59Z"), doc(2, "2024-03-03T00:00:00Z"),
+                               doc(3, "2027-01-02T00:00:00Z")], EXPENSE_DOC)
+    kept = {r["id"] for r in docs_op.change_window(d, *sync_window(f, RUN)).collect()}
+    assert kept == {2}
