@@ -29,13 +29,15 @@ VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 #: White space as the split pattern of the vocabulary sees it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-RUNS = re.compile(f"[{SPACE}]+|[^{SPACE}]+")
+#: A run of other signs takes a single space before it along.
+RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+")
 SPACE_RUN = re.compile(f"[{SPACE}]+")
+WAITING = re.compile(f"[{SPACE}] [^{SPACE}]")
+#: Put before a run of white space that ends its text; no other run begins so and ends in white space.
+LAST = "."
 #: Transitions that one worker remembers at most, and words and runs with their counts.
-MOVES, MEMO = 300_000, 500_000
+MOVES, MEMO = 600_000, 500_000
 SYMBOLS = 1 << 9
-#: Marks a run of white space that ends its text; other such runs have no other sign.
-LAST = "."
 
 
 class CountingTransducer:
@@ -121,7 +123,7 @@ class TokenCounter:
         self.rules = rules
         self.words = CountingTransducer(rules)
         self.special = re.compile("|".join(map(re.escape, rules.special))) if rules.special else None
-        #: tokens of words; of runs at the start or after other white space than a space; of runs after a space
+        #: tokens of words; of runs; of runs that a waiting space joins
         self.known: dict[str, int] = {}
         self.alone: dict[str, int] = {}
         self.joined: dict[str, int] = {}
@@ -136,11 +138,10 @@ class TokenCounter:
     def _learn(self, memo: dict[str, int], runs: set[str], before: str = "") -> None:
         """Add what each run emits. Of white space, the last sign stands apart, and a space joins the next word."""
         for run in runs - memo.keys():
-            space = SPACE_RUN.match(run)
-            if not space:
+            if not SPACE_RUN.match(run[-1]):
                 memo[run] = self._tokens(before + run)
-            elif run[-1] == LAST:
-                memo[run] = self._tokens(run[:-1])
+            elif run[0] == LAST:
+                memo[run] = self._tokens(run[1:])
             else:
                 memo[run] = self._tokens(run[:-1]) + (0 if run[-1] == " " else self._tokens(run[-1]))
 
@@ -153,16 +154,13 @@ class TokenCounter:
             parts += pieces
             owner += [i] * len(pieces)
         split = [RUNS.findall(part) for part in parts]
-        alone, joined = {" "}, set()
-        for runs in split:
-            if not runs:
-                continue
-            if SPACE_RUN.match(runs[-1]):
-                runs[-1] += LAST
-            first = 0 if SPACE_RUN.match(runs[0]) else 1
-            alone.update(runs[:1], runs[first::2])
-            joined.update(runs[first + 1::2])
-            alone.update([word for space, word in zip(runs[first::2], runs[first + 1::2]) if space[-1] != " "])
+        joined: set[str] = set()
+        for part, runs in zip(parts, split):
+            if WAITING.search(part):
+                joined.update(run for space, run in zip(runs, runs[1:]) if space[-1] == " ")
+            if runs and SPACE_RUN.match(runs[-1][-1]):
+                runs[-1] = LAST + runs[-1]
+        alone = set().union(*split)
         if max(map(len, (self.known, self.alone, self.joined))) + len(alone | joined) > MEMO:
             self.known, self.alone, self.joined = {}, {}, {}
         self._learn(self.alone, alone)
