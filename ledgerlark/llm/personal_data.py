@@ -98,17 +98,20 @@ def revealing_spans(found: DataFrame, texts: DataFrame) -> DataFrame:
     terms = F.concat(located(F.col("e.before"), TERM, "term", F.col("e.left") - 1), located(F.col("e.after"), TERM, "term", F.col("e.end")))
     near = stored(one.select("doc_id", "text_hash", "e.entity", F.explode(terms).alias("t"))
                   .select("doc_id", "text_hash", "entity", F.lower("t.value").alias("term"), F.col("t.start"), F.col("t.end")), "terms-near-entities")
-    together = (near.select("entity", "term", "text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-                .filter(F.col("n_both") >= MIN_TEXTS))
-    pairs = stored(together, "entity-terms")
+    total = texts.select("text_hash").distinct().count()
     entities = near.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    nearby = near.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    together = near.select("entity", "term", "text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    # a term that stands near entities in more texts than this can't reach the threshold, however rare it is elsewhere
+    most = F.col("n_both") * F.pow(F.lit(total) / F.col("n_entity"), F.lit(1 - DISCLOSURE))
+    pairs = stored(together.filter(F.col("n_both") >= MIN_TEXTS).join(entities, "entity").join(nearby, "term")
+                   .filter(F.col("n_near") <= most + 1e-6), "entity-terms")
     candidates = stored(pairs.select("term").distinct(), "candidate-terms")
     words = texts.select("text_hash", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     everywhere = (words.join(bounded(candidates), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    total = texts.select("text_hash").distinct().agg(F.count("*").alias("n"))
-    known = pairs.join(entities, "entity").join(everywhere, "term").join(F.broadcast(total))  # one row
-    information = F.log2(F.col("n") / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
+    known = pairs.join(everywhere, "term")
+    information = F.log2(F.lit(total) / F.col("n_entity"))
+    shared = F.log2(F.col("n_both") * F.lit(total) / (F.col("n_term") * F.col("n_entity")))
     revealing = stored(known.filter((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term"), "revealing-terms")
     hits = near.join(bounded(revealing), ["entity", "term"], "left_semi").select("doc_id", "text_hash", "start", "end").distinct()
     span = F.struct(F.lit("term").alias("kind"), "start", "end", F.lit("").alias("value"))
