@@ -133,7 +133,7 @@ def fit_categoriser(train: DataFrame, max_iter: int = 100) -> PipelineModel:
     """
     grouped = train.groupBy("normalised", "label").agg(F.count(F.lit(1)).cast("double").alias("w"))
     tok = RegexTokenizer(inputCol="normalised", outputCol="terms", pattern=TERM, gaps=False, toLowercase=False)
-    cv = CountVectorizer(inputCol="terms", outputCol="tf")
+    cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=(1 << 31) - 1)  # every term
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     base = Pipeline(stages=[tok, cv, idx]).fit(grouped)
     counted = base.transform(grouped).cache()
