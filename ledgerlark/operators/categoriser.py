@@ -104,7 +104,7 @@ def tfidf_weights(corpus: DataFrame) -> DataFrame:
 
 def holdout_sides(rows: DataFrame, test_share: float = HOLDOUT_TEST_SHARE, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Tag rows 'train' or 'test' by a seeded hash of exp_id, so an expense's rows stay together
-    and reruns agree.  With two or more expenses both sides are kept non-empty."""
+    and reruns agree.  With two or more expense ids both sides are kept non-empty."""
     bucket = F.pmod(F.xxhash64(F.col("exp_id"), F.lit(seed)), F.lit(10_000))
     r = rows.withColumn("bucket", bucket)
     cut = int(round(test_share * 10_000))

@@ -15,7 +15,7 @@ NON_EVERYDAY_CATEGORIES = ("Holiday", "Asset", "Immigration Costs")
 def duplicate_keys(stage: DataFrame) -> DataFrame:
     """(group_id, date, exp_cost) held by more than one distinct live expense.
 
-    Distinct expenses are taken first, so an expense's participant rows count
+    Each expense is taken once first, so an expense's participant rows count
     once; a null cost never matches.  Aggregation is partial per task before
     the shuffle, so a hot group spreads over its many (date, cost) keys.
     """

@@ -13,32 +13,38 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.dates import month_start
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Largest estimated size (bytes) of a side broadcast without counting it.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Largest estimate (bytes of compressed files) of a side broadcast without measuring it.
+BROADCAST_ESTIMATE_LIMIT = 8 * 1024 * 1024
+# Largest measured size (bytes) of a broadcast side.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound derived from the files it reads)."""
+    """Catalyst's size estimate of ``df``, from the compressed files that it reads."""
     try:
         return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return 1 << 62
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` is provably small, else leave the join to a shuffle.
+def measured_bytes(df: DataFrame) -> int:
+    """Size of all rows in memory: 16 bytes a value, and the text of strings. One aggregate, nothing collected."""
+    nested = {name for name, kind in df.dtypes if kind.startswith(("array", "map", "struct"))}
+    texts = [F.coalesce(F.octet_length(F.to_json(F.struct(name)) if name in nested else F.col(name)), F.lit(0))
+             for name, kind in df.dtypes if name in nested or kind == "string"]
+    row = sum(texts, F.lit(16 * (len(df.columns) + 1)).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast when ``df`` is small, else leave the join to a shuffle.
 
     The optimizer's size estimate is checked first (free); when it is too large
-    to decide, the rows are counted with one small job and compared to ``max_rows``.
+    to decide, the rows are measured.
     """
-    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+    if estimated_bytes(df) <= BROADCAST_ESTIMATE_LIMIT or measured_bytes(df) <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
 
 
 def category_dimension(tree: DataFrame) -> DataFrame:
@@ -99,9 +105,3 @@ def monthly_rate_dimension(fx_daily: DataFrame, as_of: str, first_month: str = "
     )
     rates = fx_daily.groupBy("date", "currency").agg(F.max("rate").alias("rate"))
     return grid.join(rates, ["date", "currency"], "left").select("date", "currency", "rate")
-
-
-def member_slots(members: DataFrame) -> DataFrame:
-    """Members keyed by user_id with their group slot, person handle and hint letters."""
-    return members.select("user_id", F.col("group_id").alias("member_group_id"), "slot", "person",
-                          "first_name", "last_name", "hint", "group_name")

@@ -16,11 +16,14 @@ def updated_at(docs: DataFrame) -> Column:
 
 
 def change_window(docs: DataFrame, low, high) -> DataFrame:
-    """Documents changed in ``[low, high)``; a null ``low`` takes every document."""
+    """Documents changed in ``[low, high)``; a null ``low`` takes every document.
+
+    Times in the feed sort as text, so the range is compared as text and reaches the scan.
+    """
     if low is None:
         return docs
-    t = updated_at(docs)
-    return docs.where((t >= F.lit(low).cast("timestamp_ntz")) & (t < F.lit(high).cast("timestamp_ntz")))
+    first, end = (f"{bound.replace(' ', 'T')}Z" for bound in (low, high))
+    return docs.where((F.col("updated_at") >= first) & (F.col("updated_at") < end))
 
 
 def group_names(members: DataFrame) -> DataFrame:
@@ -67,7 +70,12 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 def stage_rows(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Flatten and de-duplicate documents into stage rows shaped like the fact (audit dates null)."""
-    st = latest_per_key(flatten(docs, members))
+    return newest_rows(flatten(docs, members))
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Stage rows of the newest version of each key; rows staged in parts can be put together with it."""
+    st = latest_per_key(rows)
     return st.select(*[F.col(c) if c in st.columns else F.lit(None).cast("date").alias(c) for c in EXPENSE_COLUMNS])
 
 
@@ -96,7 +104,7 @@ def version_history(docs: DataFrame) -> DataFrame:
 
 
 def share_mismatches(docs: DataFrame) -> DataFrame:
-    """Expenses whose current version's paid or owed shares do not add up to the cost."""
+    """Each expense whose current version's paid or owed shares do not add up to the cost."""
     cur = docs.groupBy("id").agg(
         F.max_by(F.struct("updated_at", "cost", "users", "deleted_at"), updated_at(docs)).alias("d"))
     zero = F.lit(0).cast(MONEY)

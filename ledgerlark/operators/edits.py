@@ -19,7 +19,8 @@ def checked_edits(edits: DataFrame, fact: DataFrame, categories: DataFrame) -> D
     category that is not an exact label, a new cost that does not parse or
     comes without all four share cells parsing.
     """
-    ids = fact.select(F.col("exp_id").alias("known_id")).distinct()
+    wanted = edits.select(F.trim(F.col("exp_id")).try_cast("bigint").alias("known_id")).distinct()
+    ids = fact.select(F.col("exp_id").alias("known_id")).join(broadcast_if_small(wanted), "known_id", "left_semi").distinct()
     labels = broadcast_if_small(categories.select(
         F.col("cat_name_subcat_name").alias("new_cat"), F.col("subcat_id").alias("cat_subcat_id"),
         F.col("subcat_name").alias("cat_subcat_name")))

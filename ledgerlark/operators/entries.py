@@ -79,7 +79,7 @@ def clean_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
     key = F.coalesce(F.col("bank_description"), F.lit(""))
     distinct = entries.select(key.alias("bank_text")).distinct()
     cleaned = distinct.select("bank_text", clean_expression(spark, rules, F.col("bank_text")).alias("description"))
-    small = broadcast_if_small(cleaned, 1_000_000)
+    small = broadcast_if_small(cleaned)
     if small is cleaned:
         return entries.select("row_id", clean_expression(spark, rules, F.col("bank_description")).alias("description"))
     return entries.select("row_id", key.alias("bank_text")).join(small, "bank_text", "left").select(

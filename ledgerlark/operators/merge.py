@@ -10,8 +10,8 @@ Rules shared by every fact:
 * an update copies the update columns and stamps ``etl_update_dt``; an insert
   stamps both audit dates (and a fresh id when the fact has one).
 
-Two physical plans give the same rows.  When the stage is small (checked by
-count) it is broadcast: the fact is scanned once for a broadcast left join and
+Two physical plans give the same rows.  When the stage is small (measured in
+bytes) it is broadcast: the fact is scanned once for a broadcast left join and
 once, key columns only, for a broadcast semi-join that finds matched keys, and
 is never shuffled.  Otherwise both sides are shuffled once into a full outer
 join on the keys.
@@ -26,8 +26,7 @@ from typing import Callable, Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest stage (rows) merged with the broadcast plan.
-BROADCAST_STAGE_ROWS = 2_000_000
+from ledgerlark.operators.dimensions import BROADCAST_BYTE_LIMIT, measured_bytes
 
 S = "s__"  # prefix of stage columns after the join
 
@@ -70,8 +69,7 @@ def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str
     """Return the merged fact with an extra ``merge_action`` column:
     ``kept``, ``updated`` (fact rows) or ``inserted`` (new rows)."""
     if strategy == "auto":
-        n = stage.limit(BROADCAST_STAGE_ROWS + 1).count()
-        strategy = "broadcast" if n <= BROADCAST_STAGE_ROWS else "shuffle"
+        strategy = "broadcast" if measured_bytes(stage) <= BROADCAST_BYTE_LIMIT else "shuffle"
     run = F.lit(run_date).cast("date")
     s = _prefixed(stage)
 
@@ -126,6 +124,27 @@ def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str
     return kept.unionByName(new)
 
 
+def merge_counts(merged: DataFrame, stage: DataFrame, keys: list[str]) -> DataFrame:
+    """Per stage key action (inserted, updated, unchanged) with the fact rows rewritten."""
+    acts = merged.where(F.col("merge_action") != "kept").select(*keys, "merge_action")
+    tagged = acts.unionByName(stage.select(*keys, F.lit("stage").alias("merge_action")))
+    is_upd = F.col("merge_action") == "updated"
+    one = tagged.agg(
+        F.count_if(F.col("merge_action") == "inserted").alias("ins"),
+        F.count_distinct(F.when(is_upd, F.struct(*keys))).alias("upd"),
+        F.count_if(is_upd).alias("upd_rows"),
+        F.count_if(F.col("merge_action") == "stage").alias("total"),
+    )
+    none = F.lit(None).cast("bigint")
+    rows = F.array(
+        F.struct(F.lit("inserted").alias("action"), F.col("ins").alias("rows"), none.alias("fact_rows_updated")),
+        F.struct(F.lit("updated").alias("action"), F.col("upd").alias("rows"), F.col("upd_rows").alias("fact_rows_updated")),
+        F.struct(F.lit("unchanged").alias("action"), (F.col("total") - F.col("ins") - F.col("upd")).alias("rows"),
+                 none.alias("fact_rows_updated")),
+    )
+    return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def uuid_from(*cols: Column) -> Column:
     """A UUID-shaped id derived from the given values, so re-running a load gives the same ids."""
     h = F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256)

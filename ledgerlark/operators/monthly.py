@@ -1,4 +1,4 @@
-"""Monthly series per group member: expenses, spending groups, income, and the overview."""
+"""Monthly series per group member: spending, spending groups, income, and the overview."""
 
 from __future__ import annotations
 
@@ -119,7 +119,7 @@ def group_columns() -> list[str]:
 
 def overview(months: DataFrame, members: DataFrame, expense_totals: DataFrame, income_totals: DataFrame,
              savings: DataFrame, zero_fill: bool = False) -> DataFrame:
-    """The monthly overview per member: income, expenses, net savings, spending groups,
+    """The monthly overview per member: income, spending, net savings, spending groups,
     balances carried from the last snapshot, last year's holiday total and savings estimates."""
     totals = expense_totals.join(income_totals, ["group_id", "person", "month_date"], "full")
     values = ["income", "expense", *SPENDING_GROUPS]

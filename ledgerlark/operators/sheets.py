@@ -16,20 +16,21 @@ INCOME_KEYS = ["group_id", "date_dt", "source", "category", "person"]
 BALANCE_KEYS = ["group_id", "date_dt", "person", "source", "product"]
 
 
-def income_spec(run_date: str, null_safe: bool = False) -> MergeSpec:
-    """Income upsert: tracks amount, currency and process; inserts get a fresh id."""
+def income_spec(load_id: str, null_safe: bool = False) -> MergeSpec:
+    """Income upsert: tracks amount, currency and process; inserts get an id made of ``load_id`` and row,
+    so a retried load gives the same ids and the next load others."""
     tracked = ["amount", "currency", "process"]
     return MergeSpec(keys=INCOME_KEYS, tracked=tracked, updated=tracked, columns=INCOME_COLUMNS,
                      null_safe=null_safe, id_col="id",
-                     new_id=lambda: uuid_from(F.lit("income"), F.col("s__row_id"), F.lit(run_date)))
+                     new_id=lambda: uuid_from(F.lit("income"), F.col("s__row_id"), F.lit(load_id)))
 
 
-def balance_spec(run_date: str, fact_name: str = "balances", null_safe: bool = False) -> MergeSpec:
+def balance_spec(load_id: str, fact_name: str = "balances", null_safe: bool = False) -> MergeSpec:
     """Balance and investment upsert: tracks category, amount and currency; never writes process."""
     tracked = ["category", "amount", "currency"]
     return MergeSpec(keys=BALANCE_KEYS, tracked=tracked, updated=tracked, columns=BALANCE_COLUMNS,
                      null_safe=null_safe, id_col="id", insert_only_null=["process"],
-                     new_id=lambda: uuid_from(F.lit(fact_name), F.col("s__row_id"), F.lit(run_date)))
+                     new_id=lambda: uuid_from(F.lit(fact_name), F.col("s__row_id"), F.lit(load_id)))
 
 
 def parse_sheet(rows: DataFrame, sheet: str, keys: list[str], drop_blank_amount: bool) -> DataFrame:
@@ -70,5 +71,5 @@ def stage_of(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "row_id", "group_id", "sheet", F.col("date_raw").alias("date_dt"), "source",
+        "row_id", "group_id", "sheet", F.col("date_raw").alias("date_dt"), "source", "product",
         "category", "person", F.col("amount_raw").alias("amount"), "currency", "reject_reason")

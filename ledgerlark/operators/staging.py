@@ -1,4 +1,4 @@
-"""Staged expenses: live participant rows, tag overrides and base-currency amounts."""
+"""Staged spending: live participant rows, tag overrides and base-currency amounts."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def tag_override(desc: Column, tags, otherwise: Column) -> Column:
     return expr.otherwise(otherwise)
 
 
-def stage_expenses(fact: DataFrame, categories: DataFrame, rates: DataFrame) -> DataFrame:
+def stage_spending(fact: DataFrame, categories: DataFrame, rates: DataFrame) -> DataFrame:
     """Live expense participant rows enriched with category names and CAD amounts.
 
     ``categories`` is the flattened category dimension and ``rates`` the

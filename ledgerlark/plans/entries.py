@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from ledgerlark.operators import edits as ed
 from ledgerlark.operators import entries as en
 from ledgerlark.operators.dimensions import category_dimension
-from ledgerlark.schemas import EXPENSE_COLUMNS
-from ledgerlark.sources.sinks import log, warehouse_root, write_counted, write_version
+from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_FACT
+from ledgerlark.sources.sinks import log, overwrite_table, run_warehouse, write_counted
 from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.versions import current_table, write_version
 
 DEFAULT_EDIT_TIME = "2027-01-02 00:00:00"
 
 
-def clean_bank_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean every entry's bank description with the ordered rule lists."""
-    return en.clean_descriptions(read_table(spark, folder, "entry_rows"), read_table(spark, folder, "cleaning_rules"))
+def clean_bank_descriptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Clean every entry's bank description with the ordered rule lists and write it back beside its row."""
+    cleaned = en.clean_descriptions(read_table(spark, folder, "entry_rows"), read_table(spark, folder, "cleaning_rules"))
+    return overwrite_table(cleaned, run_warehouse(spark, warehouse), "entry_descriptions")
 
 
 def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,39 +35,31 @@ def allocate_entry_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_entries(spark: SparkSession, folder: str, outbox: str | None = None) -> DataFrame:
     """Build expense documents from validated entries, write the posted ones to an outbox folder
-    as JSON and every entry's outcome beside them, and return the outcomes."""
+    as JSON and every entry's outcome beside them, and return the outcomes. Without an entry nothing is written."""
     out = en.post_documents(read_table(spark, folder, "entry_rows"), read_table(spark, folder, "members"),
                             category_dimension(read_table(spark, folder, "category_tree")))
-    root = outbox or f"{warehouse_root(spark)}/entry_outbox"
-    result = write_version(out, root, "status")
+    if read_table(spark, folder, "entry_rows").where("date is not null").isEmpty():
+        log.info("no entries: nothing written")
+        return out
+    root = outbox or f"{run_warehouse(spark)}/entry_outbox"
+    result = overwrite_table(out, root, "status")
     posted = result.where(F.col("status") == "ok").drop("status")
     posted.write.mode("overwrite").json(f"{root}/documents")
     return result
 
 
-def checked_edits(spark: SparkSession, folder: str) -> DataFrame:
-    return ed.checked_edits(read_table(spark, folder, "expense_edits"), read_table(spark, folder, "expense_fact"),
-                            category_dimension(read_table(spark, folder, "category_tree")))
-
-
-def edited_expenses(spark: SparkSession, folder: str, edit_time: str = DEFAULT_EDIT_TIME) -> DataFrame:
-    """The expense fact with the accepted edits applied (lazy, nothing written)."""
-    checked = checked_edits(spark, folder)
-    plan = ed.edit_plan(checked.where(F.col("reject_reason").isNull()))
-    return ed.apply_edits(read_table(spark, folder, "expense_fact"), plan,
-                          read_table(spark, folder, "members"), edit_time)
-
-
 def apply_bulk_edits(spark: SparkSession, folder: str, edit_time: str = DEFAULT_EDIT_TIME,
                      warehouse: str | None = None) -> DataFrame:
-    """Apply the edit sheet: write rejected rows with a reason and the edited fact as a new
-    version.  With no edit row nothing is written and the fact is returned unchanged."""
-    fact = read_table(spark, folder, "expense_fact")
-    if read_table(spark, folder, "expense_edits").isEmpty():
+    """Apply the edit sheet to the expense fact: write rejected rows with a reason, and the edited
+    fact as its current version. Without an edit row nothing is written and the fact is returned."""
+    root = run_warehouse(spark, warehouse)
+    fact = current_table(spark, folder, root, "expense_fact", EXPENSE_FACT)
+    edits = read_table(spark, folder, "expense_edits")
+    if edits.isEmpty():
         log.info("no edit rows: nothing written")
         return fact.select(*EXPENSE_COLUMNS)
-    root = warehouse_root(spark, warehouse)
-    checked = checked_edits(spark, folder)
+    checked = ed.checked_edits(edits, fact, category_dimension(read_table(spark, folder, "category_tree")))
     write_counted(checked.where(F.col("reject_reason").isNotNull()).select(
         "row_id", "exp_id", "reject_reason"), f"{root}/expense_edit_rejects")
-    return write_version(edited_expenses(spark, folder, edit_time), root, "expense_fact_edited")
+    plan = ed.edit_plan(checked.where(F.col("reject_reason").isNull()))
+    return write_version(ed.apply_edits(fact, plan, read_table(spark, folder, "members"), edit_time), root, "expense_fact")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import documents as docs_op
-from ledgerlark.operators.merge import MergeSpec, merge_rows
+from ledgerlark.operators.merge import MergeSpec, merge_counts, merge_rows
+from ledgerlark.plans.merging import store_merge
 from ledgerlark.schemas import EXPENSE_BUSINESS, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS
-from ledgerlark.sources.sinks import log, warehouse_root, write_counted, write_version
+from ledgerlark.sources.sinks import empty_table, run_warehouse, write_counted
 from ledgerlark.sources.tables import read_table, table_path
+from ledgerlark.sources.versions import current_table
 
 DEFAULT_RUN_DATE = "2027-01-01"
 # Documents changed up to this many days before the fact's newest change are pulled again.
@@ -48,36 +50,51 @@ def windowed_stage(spark: SparkSession, folder: str, fact: DataFrame, run_date:
     return docs_op.stage_rows(docs, read_table(spark, folder, "members"))
 
 
-def merged_expenses(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
-                    null_safe: bool = False) -> DataFrame:
-    """The new expense fact (with ``merge_action``) after the windowed incremental sync."""
-    fact = read_table(spark, folder, "expense_fact")
-    return merge_rows(fact, windowed_stage(spark, folder, fact, run_date), expense_spec(null_safe), run_date)
-
-
-def _ensure_table(spark: SparkSession, path: str, schema) -> None:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+def merge_into_fact(rows: DataFrame, fact: DataFrame, warehouse: str, run_date: str, null_safe: bool = False) -> DataFrame:
+    """Stage ``rows``, merge them into ``fact``, store the result as the current version and empty the stage."""
+    stage = f"{warehouse}/expense_stage"
+    write_counted(rows, stage)
+    merged = store_merge(fact, fact.sparkSession.read.parquet(stage), expense_spec(null_safe), run_date, warehouse, "expense_fact")
+    empty_table(fact.sparkSession, stage, EXPENSE_FACT)
+    return merged
 
 
 def sync_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
                          null_safe: bool = False, warehouse: str | None = None) -> DataFrame:
-    """Incremental expense sync: stage the windowed documents, merge them into the fact,
-    write the merged fact as a new version, report counts, and empty the stage."""
-    root = warehouse_root(spark, warehouse)
-    stage_path = f"{root}/expense_stage"
-    _ensure_table(spark, stage_path, EXPENSE_FACT)
-    fact = read_table(spark, folder, "expense_fact")
-    write_counted(windowed_stage(spark, folder, fact, run_date), stage_path)
-    stage = spark.read.parquet(stage_path)
-    merged = merge_rows(fact, stage, expense_spec(null_safe), run_date)
-    out = write_version(merged, root, "expense_fact")
-    counts = {r["merge_action"]: r["count"] for r in out.groupBy("merge_action").count().collect()}
-    spark.createDataFrame([], EXPENSE_FACT).write.mode("overwrite").parquet(stage_path)
-    log.info("expense sync %s: %s", run_date, counts)
-    return out.select(*EXPENSE_COLUMNS)
+    """Incremental expense sync: merge the documents changed lately into the expense fact.
+
+    With a ``warehouse``, the fact is its current version, so daily runs build on each other.
+    """
+    root = run_warehouse(spark, warehouse)
+    fact = current_table(spark, folder, root, "expense_fact", EXPENSE_FACT)
+    return merge_into_fact(windowed_stage(spark, folder, fact, run_date), fact, root, run_date, null_safe)
+
+
+def quarters(docs: DataFrame) -> list[tuple[str, str]]:
+    """First days of each quarter and of the next one, from the earliest document's to the latest's."""
+    first, last = docs.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return []
+    count = lambda day: 4 * int(day[:4]) + (int(day[5:7]) - 1) // 3
+    start = lambda quarter: f"{quarter // 4:04}-{quarter % 4 * 3 + 1:02}-01"
+    return [(start(q), start(q + 1)) for q in range(count(first), count(last) + 1)]
+
+
+def expense_backfill(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Reload the expense fact from every document, staged by quarter of business date.
+
+    Versions of one expense can lie in different quarters, so the newest is chosen over all of them.
+    """
+    root = run_warehouse(spark, warehouse)
+    fact = current_table(spark, folder, root, "expense_fact", EXPENSE_FACT)
+    docs, members = read_documents(spark, folder), read_table(spark, folder, "members")
+    stage = f"{root}/expense_backfill_stage"
+    empty_table(spark, stage, EXPENSE_FACT)
+    for first, end in quarters(docs):
+        write_counted(docs_op.stage_rows(docs.where((F.col("date") >= first) & (F.col("date") < end)), members), stage, "append")
+    merged = merge_into_fact(docs_op.newest_rows(spark.read.parquet(stage)), fact, root, run_date)
+    empty_table(spark, stage, EXPENSE_FACT)
+    return merged
 
 
 def sync_expense_changes_null_safe(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
@@ -86,31 +103,12 @@ def sync_expense_changes_null_safe(spark: SparkSession, folder: str, run_date: s
     return sync_expense_changes(spark, folder, run_date, null_safe=True, warehouse=warehouse)
 
 
-def merge_counts(merged: DataFrame, stage: DataFrame) -> DataFrame:
-    """Per stage key action (inserted, updated, unchanged) with the fact rows rewritten."""
-    acts = merged.where(F.col("merge_action") != "kept").select(*EXPENSE_KEYS, "merge_action")
-    tagged = acts.unionByName(stage.select(*EXPENSE_KEYS, F.lit("stage").alias("merge_action")))
-    is_upd = F.col("merge_action") == "updated"
-    one = tagged.agg(
-        F.count_if(F.col("merge_action") == "inserted").alias("ins"),
-        F.count_distinct(F.when(is_upd, F.struct(*EXPENSE_KEYS))).alias("upd"),
-        F.count_if(is_upd).alias("upd_rows"),
-        F.count_if(F.col("merge_action") == "stage").alias("total"),
-    )
-    none = F.lit(None).cast("bigint")
-    rows = F.array(
-        F.struct(F.lit("inserted").alias("action"), F.col("ins").alias("rows"), none.alias("fact_rows_updated")),
-        F.struct(F.lit("updated").alias("action"), F.col("upd").alias("rows"), F.col("upd_rows").alias("fact_rows_updated")),
-        F.struct(F.lit("unchanged").alias("action"), (F.col("total") - F.col("ins") - F.col("upd")).alias("rows"),
-                 none.alias("fact_rows_updated")),
-    )
-    return one.select(F.explode(rows).alias("r")).select("r.*")
-
-
 def expense_merge_counts(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     fact = read_table(spark, folder, "expense_fact")
-    stage = windowed_stage(spark, folder, fact, run_date)
-    return merge_counts(merge_rows(fact, stage, expense_spec(), run_date), stage)
+    staged = f"{run_warehouse(spark)}/expense_stage"
+    write_counted(windowed_stage(spark, folder, fact, run_date), staged)
+    stage = spark.read.parquet(staged)
+    return merge_counts(merge_rows(fact, stage, expense_spec(), run_date), stage, EXPENSE_KEYS)
 
 
 def expense_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,13 +14,20 @@ from ledgerlark.operators import calendar as cal
 from ledgerlark.operators import detail as det
 from ledgerlark.operators import monthly as mon
 from ledgerlark.operators.dimensions import category_dimension, month_start_rates
-from ledgerlark.operators.staging import stage_expenses
+from ledgerlark.operators.settlement import settled_balances
+from ledgerlark.operators.staging import stage_spending
 from ledgerlark.sources.tables import read_table
 
+STAGED_COLUMNS = [
+    "date", "deleted_dt", "created_dt", "updated_dt", "exp_id", "group_id", "cat_id", "cat_name", "cat_name_new", "subcat_id",
+    "subcat_name", "subcat_name_new", "exp_desc", "user_id", "first_name", "last_name", "exp_currency", "exp_cost", "paid_share",
+    "owed_share", "exp_cost_cad", "paid_share_cad", "owed_share_cad", "creation_method",
+]
+
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
     """Live, tagged and converted expense participant rows."""
-    return stage_expenses(
+    return stage_spending(
         read_table(spark, folder, "expense_fact"),
         category_dimension(read_table(spark, folder, "category_tree")),
         month_start_rates(read_table(spark, folder, "fx_daily")),
@@ -83,34 +90,57 @@ def _expense_totals(spark: SparkSession, folder: str) -> DataFrame:
     return mon.expense_month_totals(staged(spark, folder), read_table(spark, folder, "members"))
 
 
-def monthly_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly CAD spending per member with month, YTD, 3-month average and previous month, TY and LY."""
     s = mon.monthly_series(_months(spark, folder), read_table(spark, folder, "members"),
                            _expense_totals(spark, folder), ["expense"])
     return s.select("group_id", "person", "month_date", *mon.expense_columns())
 
 
-def monthly_grouped_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_grouped_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly CAD spending per member in four spending groups, wide."""
     s = mon.monthly_series(_months(spark, folder), read_table(spark, folder, "members"),
                            _expense_totals(spark, folder), list(mon.SPENDING_GROUPS))
     return s.select("group_id", "person", "month_date", *mon.group_columns())
 
 
-def monthly_overview(spark: SparkSession, folder: str, zero_fill: bool = False,
-                     convert_income: bool = False) -> DataFrame:
-    """The flagship monthly overview per group member."""
+def overview_of(spark: SparkSession, folder: str, spending: DataFrame, income: DataFrame, balances: DataFrame,
+                zero_fill: bool = False, convert_income: bool = False) -> DataFrame:
+    """The monthly overview over the given facts, with the dimensions in ``folder``."""
+    members = read_table(spark, folder, "members")
     rates = month_start_rates(read_table(spark, folder, "fx_daily"))
+    rows = stage_spending(spending, category_dimension(read_table(spark, folder, "category_tree")), rates)
     return mon.overview(
-        _months(spark, folder),
-        read_table(spark, folder, "members"),
-        _expense_totals(spark, folder),
-        mon.income_month_totals(read_table(spark, folder, "income_fact"), rates if convert_income else None),
-        monthly_savings(spark, folder),
+        cal.calendar_months(spending), members, mon.expense_month_totals(rows, members),
+        mon.income_month_totals(income, rates if convert_income else None),
+        bal.monthly_savings(bal.balances_in_base(bal.balance_intervals(balances), rates)),
         zero_fill=zero_fill,
     )
 
 
+def monthly_overview(spark: SparkSession, folder: str, zero_fill: bool = False,
+                     convert_income: bool = False) -> DataFrame:
+    """The flagship monthly overview per group member."""
+    facts = (read_table(spark, folder, name) for name in ("expense_fact", "income_fact", "balance_fact"))
+    return overview_of(spark, folder, *facts, zero_fill=zero_fill, convert_income=convert_income)
+
+
 def monthly_overview_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
     """The overview with empty months counted as zero, so running savings never skip a month."""
     return monthly_overview(spark, folder, zero_fill=True)
+
+
+def stage_expense_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that every report starts from, with the tree's names beside those that tags override."""
+    renamed = {"cat_name": "cat_name_old", "cat_name_new": "cat_name", "subcat_name": "subcat_name_old", "subcat_name_new": "subcat_name"}
+    return staged(spark, folder).select(*(F.col(renamed.get(name, name)).alias(name) for name in STAGED_COLUMNS))
+
+
+def settle_up(spark: SparkSession, folder: str) -> DataFrame:
+    """What each member is owed (positive) or owes right now, in each currency."""
+    return settled_balances(read_table(spark, folder, "expense_fact"), read_table(spark, folder, "members"))
+
+
+def account_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's change between two balances, split into money paid in or out and growth."""
+    return bal.account_growth(read_table(spark, folder, "balance_fact"), read_table(spark, folder, "invest_fact"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import sheets as sh
-from ledgerlark.operators.merge import MergeSpec, merge_rows
+from ledgerlark.operators.merge import MergeSpec
+from ledgerlark.plans.merging import store_merge
 from ledgerlark.schemas import BALANCE_COLUMNS, BALANCE_FACT, INCOME_COLUMNS, INCOME_FACT, SHEET_ROWS
-from ledgerlark.sources.sinks import log, warehouse_root, write_counted, write_version
-from ledgerlark.sources.tables import read_table, table_path
+from ledgerlark.sources.sinks import empty_table, log, overwrite_table, run_warehouse, write_counted
+from ledgerlark.sources.tables import table_path
+from ledgerlark.sources.versions import current_table, next_version
 
 DEFAULT_RUN_DATE = "2027-01-01"
 
@@ -26,10 +28,10 @@ class SheetLoad:
     schema: object
     drop_blank_amount: bool
 
-    def spec(self, run_date: str) -> MergeSpec:
+    def spec(self, load_id: str) -> MergeSpec:
         if self.sheet == "income":
-            return sh.income_spec(run_date)
-        return sh.balance_spec(run_date, self.sheet)
+            return sh.income_spec(load_id)
+        return sh.balance_spec(load_id, self.sheet)
 
 
 INCOME = SheetLoad("income", "income_fact", tuple(sh.INCOME_KEYS), tuple(INCOME_COLUMNS), INCOME_FACT, False)
@@ -47,44 +49,42 @@ def parsed(rows: DataFrame, load: SheetLoad) -> DataFrame:
     return sh.parse_sheet(rows, load.sheet, list(load.keys), load.drop_blank_amount)
 
 
-def merged_fact(fact: DataFrame, rows: DataFrame, load: SheetLoad, run_date: str) -> DataFrame:
-    """The fact after upserting the sheet's accepted rows (with ``merge_action``)."""
-    stage = sh.stage_of(parsed(rows, load), list(load.columns))
-    return merge_rows(fact, stage, load.spec(run_date), run_date)
+def load_rows(rows: DataFrame, fact: DataFrame, load: SheetLoad, warehouse: str, run_date: str) -> DataFrame:
+    """Write the sheet's rejected rows, stage and merge the others, store the fact's new version and empty the stage.
 
-
-def run_load(spark: SparkSession, folder: str, load: SheetLoad, run_date: str = DEFAULT_RUN_DATE,
-             warehouse: str | None = None) -> DataFrame:
-    """Parse the sheet, write rejects, stage, merge, write a new fact version, report counts and
-    empty the stage.  With no row for the sheet nothing is written and the fact is returned."""
-    rows = read_sheet_rows(spark, folder)
-    fact = read_table(spark, folder, load.fact)
+    Without a row for the sheet nothing is written and the fact is returned.
+    """
+    spark = fact.sparkSession
     if rows.where(F.col("sheet") == load.sheet).isEmpty():
         log.info("%s: no rows, nothing written", load.sheet)
         return fact.select(*load.columns)
-    root = warehouse_root(spark, warehouse)
-    p = parsed(rows, load)
-    write_counted(sh.rejects_of(p), f"{root}/{load.fact}_rejects")
-    stage_path = f"{root}/{load.fact}_stage"
-    write_counted(sh.stage_of(p, list(load.columns)), stage_path)
-    out = write_version(merge_rows(fact, spark.read.parquet(stage_path), load.spec(run_date), run_date),
-                        root, load.fact)
-    counts = {r["merge_action"]: r["count"] for r in out.groupBy("merge_action").count().collect()}
-    log.info("%s merge %s: %s", load.fact, run_date, counts)
-    spark.createDataFrame([], spark.read.parquet(stage_path).schema).write.mode("overwrite").parquet(stage_path)
-    return out.select(*load.columns)
-
-
-def load_income_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    checked = parsed(rows, load)
+    write_counted(sh.rejects_of(checked), f"{warehouse}/{load.fact}_rejects")
+    stage = overwrite_table(sh.stage_of(checked, list(load.columns)), warehouse, f"{load.fact}_stage")
+    spec = load.spec(f"{run_date}/{next_version(spark, warehouse, load.fact)}")
+    merged = store_merge(fact, stage, spec, run_date, warehouse, load.fact)
+    empty_table(spark, f"{warehouse}/{load.fact}_stage", stage.schema)
+    return merged
+
+
+def run_load(spark: SparkSession, folder: str, load: SheetLoad, run_date: str = DEFAULT_RUN_DATE,
+             warehouse: str | None = None) -> DataFrame:
+    """Load one sheet of the export. With a ``warehouse``, the fact is its current version."""
+    root = run_warehouse(spark, warehouse)
+    fact = current_table(spark, folder, root, load.fact, load.schema)
+    return load_rows(read_sheet_rows(spark, folder), fact, load, root, run_date)
+
+
+def load_income_sheet(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the income sheet into the income fact."""
-    return run_load(spark, folder, INCOME)
+    return run_load(spark, folder, INCOME, warehouse=warehouse)
 
 
-def load_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def load_balance_sheet(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the balance snapshot sheet into the balance fact."""
-    return run_load(spark, folder, BALANCES)
+    return run_load(spark, folder, BALANCES, warehouse=warehouse)
 
 
-def load_invest_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def load_invest_sheet(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the investment cash-flow sheet into the investment fact."""
-    return run_load(spark, folder, INVESTMENTS)
+    return run_load(spark, folder, INVESTMENTS, warehouse=warehouse)

@@ -29,14 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
     Jobs write table versions, stream checkpoints and lineage cuts below it.
-    When the setting is absent (a local run or a test) a fresh folder is made
-    and recorded in the session so later calls agree.
+    A local session without the setting gets a new temporary folder; on a
+    cluster other machines could not read that, so the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="ledgerlark-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    path, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
+    if not context.getCheckpointDir():
+        if not path and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="ledgerlark-"))
+    return (path or context.getCheckpointDir()).rstrip("/")

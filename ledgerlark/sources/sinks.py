@@ -1,8 +1,6 @@
-"""Table sinks: overwrite a dimension, write a new version of a fact, report counts.
+"""Table sinks: overwrite a dimension, report counts.
 
-Parquet has no MERGE or DELETE, so a changed fact is written whole as a new
-version folder and read back; reading the written files also cuts the lineage
-of long plans.  Row counts are gathered with ``observe`` during the write, so
+Row counts are gathered with ``observe`` during the write, so
 reporting costs no second pass over the data.
 """
 
@@ -13,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlark.session import shared_dir
 
@@ -24,6 +23,11 @@ def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
     return (warehouse or f"{shared_dir(spark)}/warehouse").rstrip("/")
 
 
+def run_warehouse(spark: SparkSession, warehouse: str | None = None) -> str:
+    """``warehouse`` if given: its facts last, and the next job builds on them. Else a new one for this run alone."""
+    return warehouse_root(spark, warehouse or f"{shared_dir(spark)}/warehouse/run-{uuid.uuid4().hex[:12]}")
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> dict:
     """Write ``df`` as Parquet and return ``{'rows': n, 'columns': k}`` observed during the write."""
     obs = Observation()
@@ -33,16 +37,14 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> dict:
     return counts
 
 
+def empty_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make the table at ``path``, or leave it, with no rows."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
 def overwrite_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Replace table ``name`` with ``df``, report its counts and return the written table."""
     path = f"{warehouse}/{name}"
     write_counted(df, path, "overwrite")
     return df.sparkSession.read.parquet(path)
 
-
-def write_version(df: DataFrame, warehouse: str, name: str, version: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the written version."""
-    version = version or uuid.uuid4().hex[:12]
-    path = f"{warehouse}/{name}/version={version}"
-    write_counted(df, path, "overwrite")
-    return df.sparkSession.read.parquet(path)

@@ -1,74 +1,48 @@
-"""Sheet exports applied to the income, balance and investment facts as a stream.
+"""Sheet exports as a stream: micro-batches append raw rows to a log, which is then loaded once.
 
-Duplicate-key rejection must see the whole input, not one micro-batch, so each
-batch appends its raw rows to an accumulated row table (its own folder, so a
-replay overwrites rather than duplicates) and re-derives all three facts from
-the starting facts and every row received so far.  After the last batch the
-result equals the three batch loads run once on the whole export.
+A key that comes twice is rejected, and the two rows can arrive in different batches, so rows are
+parsed and merged only when all of them are there. The result equals the three batch loads.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.operators import sheets as sh
-from ledgerlark.operators.merge import merge_rows
-from ledgerlark.plans.sheets import DEFAULT_RUN_DATE, LOADS, parsed
+from ledgerlark.plans.sheets import DEFAULT_RUN_DATE, LOADS, load_rows
 from ledgerlark.schemas import BALANCE_COLUMNS, SHEET_ROWS
-from ledgerlark.session import shared_dir
+from ledgerlark.sources.sinks import run_warehouse
 from ledgerlark.sources.tables import table_path
-from ledgerlark.streaming import versions
-from ledgerlark.streaming.versions import feed_pattern
+from ledgerlark.sources.versions import current_table
+from ledgerlark.streaming.log import feed_pattern, logged, stream_folder
 
-# Output columns of the combined result: the balance layout plus the fact it belongs to.
-COMBINED = ["fact", *BALANCE_COLUMNS]
 
+def start(spark: SparkSession, feed: str, work: str, files_per_batch: int = 1, available_now: bool = True):
+    """Start logging the sheet-row files under ``feed`` below ``work``; returns the ``StreamingQuery``."""
+    rows = spark.readStream.schema(SHEET_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(feed_pattern(feed))
 
-def combined_facts(spark: SparkSession, rows: DataFrame, facts: dict[str, DataFrame], run_date: str,
-                   rejects_dir: str | None = None) -> DataFrame:
-    """The three merged facts, tagged by sheet and laid out alike (income has null product)."""
-    parts = []
-    for load in LOADS:
-        p = parsed(rows, load)
-        if rejects_dir:
-            sh.rejects_of(p).write.mode("overwrite").parquet(f"{rejects_dir}/{load.fact}")
-        merged = merge_rows(facts[load.fact], sh.stage_of(p, list(load.columns)), load.spec(run_date), run_date)
-        cols = [F.col(c) if c in merged.columns else F.lit(None).cast("string").alias(c) for c in BALANCE_COLUMNS]
-        parts.append(merged.select(F.lit(load.sheet).alias("fact"), *cols))
-    return reduce(DataFrame.unionByName, parts)
-
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/log/batch={batch_id}")
 
-def start(spark: SparkSession, feed: str, facts: dict[str, str], work: str, run_date: str = DEFAULT_RUN_DATE,
-          files_per_batch: int = 1, available_now: bool = True):
-    """Start the stream over sheet-row files under ``feed``; ``facts`` maps fact names to start paths."""
-    src = spark.readStream.schema(SHEET_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(feed_pattern(feed))
-    rows_dir, out_dir = f"{work}/rows", f"{work}/facts"
+    writer = rows.writeStream.foreachBatch(keep).option("checkpointLocation", f"{work}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(versions.version_path(rows_dir, batch_id))
-        done = [b for b in versions.completed_batches(spark, rows_dir) if b <= batch_id]
-        rows = spark.read.schema(SHEET_ROWS).parquet(*[versions.version_path(rows_dir, b) for b in done])
-        start_facts = {k: spark.read.parquet(v) for k, v in facts.items()}
-        out = combined_facts(spark, rows, start_facts, run_date, f"{work}/rejects/batch={batch_id}")
-        out.write.mode("overwrite").parquet(versions.version_path(out_dir, batch_id))
 
-    w = src.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def load_logged(spark: SparkSession, folder: str, work: str, run_date: str, warehouse: str) -> DataFrame:
+    """Load all logged rows into the three facts; returns them in the balance layout, tagged by sheet."""
+    rows, parts = logged(spark, f"{work}/log", SHEET_ROWS), []
+    for load in LOADS:
+        fact = load_rows(rows, current_table(spark, folder, warehouse, load.fact, load.schema), load, warehouse, run_date)
+        columns = [F.col(c) if c in fact.columns else F.lit(None).cast("string").alias(c) for c in BALANCE_COLUMNS]
+        parts.append(fact.select(F.lit(load.sheet).alias("fact"), *columns))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_sheet_loads(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
                        work_dir: str | None = None) -> DataFrame:
-    """Consume the whole sheet export as a stream and return the combined final facts."""
-    work = work_dir or f"{shared_dir(spark)}/streams/sheets-{uuid.uuid4().hex[:8]}"
-    facts = {load.fact: table_path(folder, load.fact) for load in LOADS}
-    start(spark, table_path(folder, "sheet_rows"), facts, work, run_date).awaitTermination()
-    last = versions.latest(spark, f"{work}/facts")
-    if last is None:
-        return combined_facts(spark, spark.createDataFrame([], SHEET_ROWS),
-                              {k: spark.read.parquet(v) for k, v in facts.items()}, run_date)
-    return spark.read.parquet(last).select(*COMBINED)
+    """Take in the sheet rows that came since the last call and load all logged rows into the facts."""
+    work = work_dir or stream_folder(spark, folder, "sheet-rows")
+    start(spark, table_path(folder, "sheet_rows"), work).awaitTermination()
+    return load_logged(spark, folder, work, run_date, run_warehouse(spark))

@@ -45,7 +45,7 @@ def test_tfidf_matches_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
-def test_holdout_keeps_expenses_together(spark):
+def test_holdout_keeps_expense_rows_together(spark):
     rows = [(i, u, dt.datetime(2024, 1, 1), "d", "L") for i in range(400) for u in (1, 2)]
     out = cat.holdout_sides(history(spark, rows))
     per_exp = out.groupBy("exp_id").agg(F.countDistinct("side").alias("n")).where("n > 1").count()

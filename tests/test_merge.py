@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlark.operators import documents as docs_op
 from ledgerlark.operators import sheets as sh
-from ledgerlark.operators.merge import merge_rows
-from ledgerlark.plans.expenses import expense_spec, merge_counts
-from ledgerlark.schemas import BALANCE_FACT, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, INCOME_FACT
-from ledgerlark.streaming import expenses as expense_stream
+from ledgerlark.operators.merge import merge_counts, merge_rows
+from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact
+from ledgerlark.schemas import BALANCE_FACT, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS, INCOME_FACT
+from ledgerlark.sources.versions import completed, current_table
+from ledgerlark.streaming import expense_feed as expense_stream
 
 MEMBERS = "group_id long, user_id long, slot int, person string, first_name string, last_name string, hint string, group_name string"
 RUN = "2027-01-01"
@@ -56,7 +57,7 @@ def test_null_only_change_needs_null_safe(spark):
     safe = merge_rows(fact, stage, expense_spec(True), RUN)
     assert {r["merge_action"] for r in plain.collect()} == {"kept"}
     assert {r["merge_action"] for r in safe.collect()} == {"updated"}
-    counts = {r["action"]: (r["rows"], r["fact_rows_updated"]) for r in merge_counts(plain, stage).collect()}
+    counts = {r["action"]: (r["rows"], r["fact_rows_updated"]) for r in merge_counts(plain, stage, EXPENSE_KEYS).collect()}
     assert counts == {"inserted": (0, None), "updated": (0, 0), "unchanged": (2, None)}
 
 
@@ -74,9 +75,11 @@ def test_sheet_merge_null_keys_always_insert(spark):
     assert reasons == {1: None, 2: "duplicate_key", 3: "duplicate_key", 4: "bad_date"}
     stage = sh.stage_of(p, [f.name for f in BALANCE_FACT.fields])
     fact = spark.createDataFrame([], BALANCE_FACT)
-    once = merge_rows(fact, stage, sh.balance_spec(RUN), RUN).drop("merge_action")
-    twice = merge_rows(once, stage, sh.balance_spec(RUN), RUN)
-    assert twice.count() == 2 and twice.select("id").distinct().count() == 1
+    once = merge_rows(fact, stage, sh.balance_spec("load 1"), RUN).drop("merge_action")
+    twice = merge_rows(once, stage, sh.balance_spec("load 2"), RUN)
+    assert twice.count() == 2 and twice.select("id").distinct().count() == 2
+    retried = merge_rows(fact, stage, sh.balance_spec("load 1"), RUN)
+    assert retried.select("id").collect() == once.select("id").collect()
 
 
 def test_income_tracks_process_only_null_safe(spark):
@@ -95,8 +98,6 @@ def test_stream_restart_equals_one_merge(spark):
             doc(3, "2024-01-09T00:00:00Z", users=((10, "10.00", "10.00"),))]
     work = tempfile.mkdtemp(prefix="stream-test-")
     feed = os.path.join(work, "feed")
-    start_fact = os.path.join(work, "fact0")
-    empty_fact(spark).write.parquet(start_fact)
     # Late versions arrive first: files are landed newest-first, two at a time.
     order = [1, 3, 0, 4, 2]
     for n, i in enumerate(order):
@@ -104,18 +105,30 @@ def test_stream_restart_equals_one_merge(spark):
     batch = spark.read.parquet(f"{feed}/part=*")
     expected = merge_rows(empty_fact(spark), docs_op.stage_rows(batch.drop("part"), members(spark)),
                           expense_spec(), RUN).select(*EXPENSE_COLUMNS)
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    expense_stream.start(spark, f"{feed}/part=[0-2]/*.parquet", start_fact, members(spark), out, ckpt, RUN).awaitTermination()
+    job = os.path.join(work, "job")
+    expense_stream.start(spark, f"{feed}/part=[0-2]/*.parquet", members(spark), job).awaitTermination()
     # restart on the same checkpoint with all files: only new files are read
-    expense_stream.start(spark, f"{feed}/part=*/*.parquet", start_fact, members(spark), out, ckpt, RUN).awaitTermination()
-    from ledgerlark.streaming import versions
-    final = spark.read.parquet(versions.latest(spark, out)).select(*EXPENSE_COLUMNS)
-    assert len(versions.completed_batches(spark, out)) >= 2
+    expense_stream.start(spark, f"{feed}/part=*/*.parquet", members(spark), job).awaitTermination()
+    final = merge_into_fact(expense_stream.changes(spark, job), empty_fact(spark), os.path.join(work, "warehouse"), RUN)
+    assert len(completed(spark, f"{job}/log", "batch")) >= 2
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_merges_build_on_the_current_version(spark):
+    warehouse = tempfile.mkdtemp(prefix="warehouse-test-")
+    fact = lambda: current_table(spark, warehouse, warehouse, "expense_fact", EXPENSE_FACT)
+    assert fact().count() == 0  # made when absent
+    for changed, cost in (("2024-01-06T00:00:00Z", "10.00"), ("2024-02-06T00:00:00Z", "12.00")):
+        docs = spark.createDataFrame([doc(1, changed, cost=cost)], EXPENSE_DOC)
+        merge_into_fact(docs_op.stage_rows(docs, members(spark)), fact(), warehouse, RUN)
+    assert fact().columns == EXPENSE_COLUMNS and {r["exp_cost"] for r in fact().collect()} == {Decimal("12.00")}
+    counts = {r["action"]: r["rows"] for r in spark.read.parquet(f"{warehouse}/expense_fact_merge_counts").collect()}
+    assert counts == {"inserted": 0, "updated": 2, "unchanged": 0}
+    assert spark.read.parquet(f"{warehouse}/expense_stage").count() == 0
+
+
 def test_sync_window_looks_back_seven_days(spark):
-    from ledgerlark.plans.expenses import sync_window
+    from ledgerlark.plans.expense_sync import sync_window
     f = spark.createDataFrame([(dt.datetime(2024, 3, 10, 15),), (dt.datetime(2024, 1, 1),)], "updated_dt timestamp_ntz")
     assert sync_window(f, RUN) == ("2024-03-03 00:00:00", "2027-01-02 00:00:00")
     assert sync_window(f.limit(0), RUN) == (None, None)

@@ -8,7 +8,7 @@ from ledgerlark.operators import calendar as cal
 from ledgerlark.operators import monthly as mon
 from ledgerlark.operators.detail import expense_detail
 from ledgerlark.operators.dimensions import category_dimension, month_start_rates
-from ledgerlark.operators.staging import stage_expenses
+from ledgerlark.operators.staging import stage_spending
 from ledgerlark.schemas import BALANCE_FACT, EXPENSE_FACT
 
 MEMBERS = "group_id long, user_id long, slot int, person string, first_name string, last_name string, hint string, group_name string"
@@ -44,7 +44,7 @@ def test_stage_filters_tags_and_converts(spark):
             fact_row(5, d, 10, 50, currency="USD")]
     fx = spark.createDataFrame([(dt.date(2024, 1, 1), "GBP", 0.5), (dt.date(2024, 1, 1), "GBP", 0.5)],
                                "date date, currency string, rate double")
-    st = stage_expenses(spark.createDataFrame(rows, EXPENSE_FACT), category_dimension(tree(spark)),
+    st = stage_spending(spark.createDataFrame(rows, EXPENSE_FACT), category_dimension(tree(spark)),
                         month_start_rates(fx))
     got = {r["exp_id"]: r for r in st.collect()}
     assert set(got) == {3, 4, 5}
@@ -59,7 +59,7 @@ def test_detail_hints_and_duplicates(spark):
             fact_row(8, d, 10, 5, cost=10), fact_row(8, d, 11, 5, cost=10),
             fact_row(9, d, 10, -5, cost=-10), fact_row(9, d, 11, -5, cost=-10),
             fact_row(6, d, 10, 3, cost=3)]
-    st = stage_expenses(spark.createDataFrame(rows, EXPENSE_FACT), category_dimension(tree(spark)), no_rates(spark))
+    st = stage_spending(spark.createDataFrame(rows, EXPENSE_FACT), category_dimension(tree(spark)), no_rates(spark))
     got = {(r["exp_id"], r["user_id"]): r for r in expense_detail(st, members(spark)).collect()}
     assert got[(7, 10)]["report_desc"] == "...[S]7[PD]" and got[(8, 11)]["report_desc"] == "...[S]8[PD]"
     assert got[(9, 10)]["shared_hint"] is None and got[(9, 10)]["report_desc"] is None
