@@ -86,6 +86,10 @@ def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([measure_text(text) for text in batch], columns=MEASURES, dtype="int64")
 
 
+#: Filters on a deterministic function are copied below it, which would measure every text several times.
+measure = measure.asNondeterministic()
+
+
 def with_shares(measured: DataFrame) -> DataFrame:
     """Add the fixed verdict, the group keys and the shares that adaptive limits apply to.
 
