@@ -105,6 +105,13 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_phrase_that_recurs_after_a_passage_does_not_hide_it(spark):
+    shared = prose(20, 60)
+    texts = [prose(23, 80) + shared[40:48] + prose(26, 12) + shared + prose(24, 12) + shared[10:18] + prose(25, 60), prose(21, 100) + shared + prose(22, 100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(0, 100, 160), (1, 100, 160)}
+
+
 def test_licences(spark):
     sample = [(100 + i, " ".join(prose(i + 50, 30))) for i in range(150)]
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
