@@ -112,6 +112,15 @@ def test_a_phrase_that_recurs_after_a_passage_does_not_hide_it(spark):
     assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(0, 100, 160), (1, 100, 160)}
 
 
+def test_a_phrase_from_elsewhere_does_not_displace_a_passage(spark):
+    # the first text has the stray words far from the passage, the second just before it
+    stray, shared = prose(30, 27), prose(31, 62)
+    first = prose(32, 64) + shared + prose(33, 400) + stray + prose(34, 90)
+    second = prose(35, 64) + stray + ["x"] + shared + prose(36, 90)
+    docs = spark.createDataFrame([(0, " ".join(first)), (1, " ".join(second))], "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(0, 64, 126), (1, 92, 154)}
+
+
 def test_licences(spark):
     sample = [(100 + i, " ".join(prose(i + 50, 30))) for i in range(150)]
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
