@@ -121,6 +121,15 @@ def test_a_phrase_from_elsewhere_does_not_displace_a_passage(spark):
     assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(0, 64, 126), (1, 92, 154)}
 
 
+def test_every_passage_with_a_changed_word_is_found(spark):
+    texts = []
+    for i in range(120):
+        shared = prose(1000 + i, 50)
+        texts += [prose(2000 + i, 60) + shared + prose(3000 + i, 60), prose(4000 + i, 60) + shared[:25] + ["changed"] + shared[26:] + prose(5000 + i, 60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(i, 60, 110) for i in range(240)}
+
+
 def test_licences(spark):
     sample = [(100 + i, " ".join(prose(i + 50, 30))) for i in range(150)]
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
