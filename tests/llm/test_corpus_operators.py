@@ -130,6 +130,14 @@ def test_every_passage_with_a_changed_word_is_found(spark):
     assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(i, 60, 110) for i in range(240)}
 
 
+def test_a_document_with_only_a_common_phrase_does_not_stand_between_others(spark):
+    # every part of the passage is also in some document of its own, with a smaller id
+    shared = prose(40, 60)
+    texts = [prose(100 + i, 40) + shared[i:i + 20] + prose(200 + i, 40) for i in range(0, 41, 2)] + [prose(300 + i, 70) + shared + prose(400 + i, 70) for i in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word) for r in passages.repeated_passages(docs).collect()} == {(21, 70, 130), (22, 70, 130)}
+
+
 def test_licences(spark):
     sample = [(100 + i, " ".join(prose(i + 50, 30))) for i in range(150)]
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
