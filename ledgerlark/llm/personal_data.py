@@ -19,7 +19,7 @@ DISCLOSURE = 0.8
 MIN_TEXTS = 3
 #: Characters on each side of an entity in which terms are looked for.
 CONTEXT = 80
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
+TERM = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]++(?=[^\p{L}\p{N}])"
 
 #: Kind -> a cheap sign that a text may hold one, and the pattern. Possessive quantifiers
 #: and look-behinds keep the time linear in long runs of letters or digits.
@@ -32,7 +32,7 @@ PATTERNS = {
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
+def located(text: Column, pattern: Column | str, kind: str, offset: Column | int = 0) -> Column:
     """All matches with their positions in code points, from the texts between and of the matches."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
@@ -81,10 +81,10 @@ def base_spans(text: str) -> Column:
 
 
 def revealing_spans(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Terms that give an entity away: ``doc_id``, ``text_hash``, ``terms`` (spans).
+    """Every occurrence of terms that give an entity away: ``text_hash``, ``terms`` (spans outside entities).
 
-    ``found`` has ``doc_id``, ``text_hash``, ``text`` and the non-empty ``spans`` of documents with
-    personal data; ``texts`` has ``text_hash`` and ``text`` of all documents.
+    ``found`` has ``text_hash``, ``text`` and the non-empty ``spans`` of texts with personal
+    data; ``texts`` has ``text_hash`` and ``text`` of all documents.
     """
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
 
@@ -94,10 +94,10 @@ def revealing_spans(found: DataFrame, texts: DataFrame) -> DataFrame:
                         F.substring(padded, left + 1, span["start"] + 1 - left).alias("before"),
                         F.substring(padded, span["end"] + 2, F.lit(CONTEXT)).alias("after"))
 
-    one = found.select("doc_id", "text_hash", F.explode(F.transform("spans", surroundings)).alias("e"))
+    one = found.select("text_hash", F.explode(F.transform("spans", surroundings)).alias("e"))
     terms = F.concat(located(F.col("e.before"), TERM, "term", F.col("e.left") - 1), located(F.col("e.after"), TERM, "term", F.col("e.end")))
-    near = stored(one.select("doc_id", "text_hash", "e.entity", F.explode(terms).alias("t"))
-                  .select("doc_id", "text_hash", "entity", F.lower("t.value").alias("term"), F.col("t.start"), F.col("t.end")), "terms-near-entities")
+    near = stored(one.select("text_hash", "e.entity", F.explode(terms).alias("t")).select("text_hash", "entity", F.lower("t.value").alias("term")).distinct(),
+                  "terms-near-entities")
     total = texts.select("text_hash").distinct().count()
     entities = near.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     nearby = near.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
@@ -107,26 +107,32 @@ def revealing_spans(found: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = stored(together.filter(F.col("n_both") >= MIN_TEXTS).join(entities, "entity").join(nearby, "term")
                    .filter(F.col("n_near") <= most + 1e-6), "entity-terms")
     candidates = stored(pairs.select("term").distinct(), "candidate-terms")
-    words = texts.select("text_hash", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    everywhere = (words.join(bounded(candidates), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
+    words = (texts.select("text_hash", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]+"))).alias("word"))
+             .withColumn("term", F.lower("word")))
+    met = stored(words.join(bounded(candidates), "term", "left_semi").distinct(), "candidate-words")
+    everywhere = met.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
     known = pairs.join(everywhere, "term")
     information = F.log2(F.lit(total) / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * F.lit(total) / (F.col("n_term") * F.col("n_entity")))
-    revealing = stored(known.filter((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term"), "revealing-terms")
-    hits = near.join(bounded(revealing), ["entity", "term"], "left_semi").select("doc_id", "text_hash", "start", "end").distinct()
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.lit("").alias("value"))
-    return hits.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    revealing = stored(known.filter((information > 0) & (shared >= DISCLOSURE * information)).select("term").distinct(), "revealing-terms")
+    # a pattern of the words that a text has, as they are written there
+    wanted = stored(met.join(bounded(revealing), "term", "left_semi").groupBy("text_hash").agg(
+        F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")), "revealing-words")
+    entities_of = found.select("text_hash", "spans").dropDuplicates(["text_hash"])
+    hits = (texts.join(bounded(wanted), "text_hash").dropDuplicates(["text_hash"]).join(entities_of, "text_hash", "left")
+            .select("text_hash", F.coalesce("spans", F.array().cast(SPAN)).alias("spans"), located(F.col("text"), F.col("pattern"), "term").alias("terms")))
+    apart = lambda term: F.forall("spans", lambda span: (term["end"] <= span["start"]) | (span["end"] <= term["start"]))
+    return hits.select("text_hash", F.filter("terms", apart).alias("terms"))
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
     """Every row with ``row`` (all columns), ``doc_id``, ``text``, ``base`` and ``terms`` (arrays of spans)."""
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     spans = rows.withColumn("base", base_spans("text"))
-    found = stored(spans.filter(F.size("base") > 0).select("doc_id", "text_hash", "text", F.col("base").alias("spans")).distinct(), "personal-data")
+    found = stored(spans.filter(F.size("base") > 0).select("text_hash", "text", F.col("base").alias("spans")).distinct(), "personal-data")
     terms = stored(revealing_spans(found, rows.select("text_hash", "text")), "revealing-spans")
-    terms = terms.select(F.col("doc_id").alias("t_id"), F.col("text_hash").alias("t_hash"), "terms")
-    same = F.col("doc_id").eqNullSafe(F.col("t_id")) & (F.col("text_hash") == F.col("t_hash"))
-    return spans.join(bounded(terms), same, "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPAN)))
+    terms = terms.select(F.col("text_hash").alias("t_hash"), "terms")
+    return spans.join(bounded(terms), F.col("text_hash") == F.col("t_hash"), "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPAN)))
 
 
 def listed(spans: Column) -> Column:

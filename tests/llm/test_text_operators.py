@@ -131,3 +131,12 @@ def test_terms_that_reveal_an_entity_are_masked(spark):
     assert masked[0].text == "note 0 the [TERM], project [EMAIL] works today" and masked[0].n_chars == len(masked[0].text)
     assert masked[20].text == rows[20][1] and masked[50].text is None and len(masked) == 51
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # an invented person with a short name and a user name, also named far from the address and without it
+    far = "works today note project " * 10
+    rows = [(i, f"note {i} Ede zan7 zan@x.org works {far}by Ede") for i in range(6)] + [(6, "note by Ede, zan7 today")] + [(i, f"note {i} by {far}") for i in range(7, 200)]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[0] == f"note 0 [TERM] [TERM] [EMAIL] works {far}by [TERM]"
+    assert masked[6] == "note by [TERM], [TERM] today" and masked[9] == rows[9][1]
