@@ -22,6 +22,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_symbols() -> dict[int, str]:
+    """Each byte of UTF-8 as its visible symbol."""
+    visible = {byte: chr(byte) for byte in [*range(33, 127), *range(161, 173), *range(174, 256)]}
+    return visible | {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in visible)}
+
+
 class MergeRules:
     """Vocabulary and ranked merges of a ``tokenizers`` byte-pair file.
 
@@ -44,9 +50,7 @@ class MergeRules:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(mark(a), mark(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        # each byte of UTF-8 as its visible symbol
-        self.byte_symbols = {byte: chr(byte) for byte in [*range(33, 127), *range(161, 173), *range(174, 256)]}
-        self.byte_symbols |= {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in self.byte_symbols)}
+        self.byte_symbols = byte_symbols()
         if self.marks_ends:
             del self.byte_symbols[0]  # END
         self._fits: dict[tuple[int, int], bool] = {}
