@@ -9,14 +9,14 @@ that can be saved, loaded and applied to any DataFrame of normalised text.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IndexToString, Normalizer,
+from pyspark.ml.feature import (Binarizer, CountVectorizer, ElementwiseProduct, IndexToString, Normalizer,
                                 RegexTokenizer, StringIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,13 +88,13 @@ def tfidf_weights(corpus: DataFrame) -> DataFrame:
 
     n = corpus rows, df = rows containing the term (repeats count),
     idf = ln((1 + n) / (1 + df)) + 1, weights L2-normalised per description.
-    Works on distinct descriptions weighted by how often they occur.
+    A column ``w`` says how many rows each row stands for.
     """
-    per_desc = corpus.groupBy("exp_desc", "normalised").agg(F.count(F.lit(1)).alias("mult"))
+    per_desc = corpus.groupBy("exp_desc", "normalised").agg(rows_of(corpus).alias("mult"))
     terms = per_desc.select("exp_desc", "mult",
                             F.explode(F.regexp_extract_all("normalised", F.lit(f"({TERM})"), 1)).alias("term"))
     tf = terms.groupBy("exp_desc", "term", "mult").agg(F.count(F.lit(1)).alias("tf"))
-    n = corpus.count()
+    n = corpus.agg(rows_of(corpus)).first()[0] or 0
     df = tf.groupBy("term").agg(F.sum("mult").alias("df"))
     idf = df.select("term", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
     raw = tf.join(broadcast_if_small(idf), "term").select("exp_desc", "term", (F.col("tf") * F.col("idf")).alias("raw"))
@@ -102,46 +102,66 @@ def tfidf_weights(corpus: DataFrame) -> DataFrame:
     return raw.select("exp_desc", "term", (F.col("raw") / norm).alias("weight"))
 
 
+def rows_of(counted: DataFrame) -> Column:
+    """How many rows a group stands for: the sum of ``w`` where rows have been counted before."""
+    return F.sum("w") if "w" in counted.columns else F.count(F.lit(1))
+
+
 def holdout_sides(rows: DataFrame, test_share: float = HOLDOUT_TEST_SHARE, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Tag rows 'train' or 'test' by a seeded hash of exp_id, so an expense's rows stay together
     and reruns agree.  With two or more expense ids both sides are kept non-empty."""
     bucket = F.pmod(F.xxhash64(F.col("exp_id"), F.lit(seed)), F.lit(10_000))
     r = rows.withColumn("bucket", bucket)
     cut = int(round(test_share * 10_000))
-    stats = r.select("exp_id", "bucket").distinct().agg(
-        F.count_if(F.col("bucket") < cut).alias("n_test"), F.count_if(F.col("bucket") >= cut).alias("n_train"),
-        F.min(F.struct("bucket", "exp_id")).alias("lo"), F.max(F.struct("bucket", "exp_id")).alias("hi"),
-    ).first()
+    # the smallest and the largest bucket tell whether a side is empty
+    ends = r.agg(F.min(F.struct("bucket", "exp_id")).alias("lo"), F.max(F.struct("bucket", "exp_id")).alias("hi")).first()
     side = F.when(F.col("bucket") < cut, "test").otherwise("train")
-    if stats["n_test"] + stats["n_train"] >= 2:
-        if stats["n_test"] == 0:
-            side = F.when(F.col("exp_id") == stats["lo"]["exp_id"], "test").otherwise(side)
-        elif stats["n_train"] == 0:
-            side = F.when(F.col("exp_id") == stats["hi"]["exp_id"], "train").otherwise(side)
+    if ends["lo"] != ends["hi"]:
+        if ends["lo"]["bucket"] >= cut:
+            side = F.when(F.col("exp_id") == ends["lo"]["exp_id"], "test").otherwise(side)
+        elif ends["hi"]["bucket"] < cut:
+            side = F.when(F.col("exp_id") == ends["hi"]["exp_id"], "train").otherwise(side)
     return r.withColumn("side", side).drop("bucket")
 
 
+def examples(history: DataFrame) -> DataFrame:
+    """Training examples: each description and label once a side, with the number of rows ``w`` that it stands for.
+
+    Descriptions are normalised after they are grouped, so a very common one costs no more than any other.
+    """
+    rows = holdout_sides(history.where(F.col("exp_desc").isNotNull()))
+    return (rows.groupBy("exp_desc", "label", "side").agg(F.count(F.lit(1)).alias("w"))
+            .withColumn("normalised", normalise(F.col("exp_desc"))))
+
+
+def fingerprint(history: DataFrame) -> str:
+    """A text that changes with the descriptions and labels to learn from, whatever their order."""
+    seen = history.where(F.col("exp_desc").isNotNull()).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("exp_desc", "label").cast("decimal(38,0)")))
+    return "/".join(map(str, seen.first()))
+
+
 def fit_categoriser(train: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Fit TF-IDF (smoothed idf + 1, L2 norm) and a multinomial L2 logistic regression.
 
-    ``train`` has ``normalised`` text and ``label``, one row per example.  Rows
-    with the same text and label have the same features, so they are collapsed
+    ``train`` has ``normalised`` text and ``label``, and in ``w`` how many examples a row stands for (else one).
+    Rows with the same text and label have the same features, so they are collapsed
     into one weighted row: the weighted log-loss equals the per-row sum and the
     optimiser works on distinct examples only.  The objective is half the
     squared weight norm plus the summed log-loss (inverse strength 1), which in
     Spark's averaged form is ``regParam = 1 / n`` without standardisation.
     """
-    grouped = train.groupBy("normalised", "label").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    grouped = train.groupBy("normalised", "label").agg(rows_of(train).cast("double").alias("w"))
     tok = RegexTokenizer(inputCol="normalised", outputCol="terms", pattern=TERM, gaps=False, toLowercase=False)
     cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=(1 << 31) - 1)  # every term
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     base = Pipeline(stages=[tok, cv, idx]).fit(grouped)
     counted = base.transform(grouped).cache()
     n = counted.agg(F.sum("w")).first()[0] or 0.0
-    vocab = base.stages[1].vocabulary
-    doc_terms = counted.select("w", F.explode(F.array_distinct("terms")).alias("term"))
-    df = {r["term"]: r["df"] for r in doc_terms.groupBy("term").agg(F.sum("w").alias("df")).collect()}
-    scale = Vectors.dense([math.log((1.0 + n) / (1.0 + df.get(t, 0.0))) + 1.0 for t in vocab])
+    # document frequencies of all terms: one vector, summed where the rows are
+    held = Binarizer(threshold=0.0, inputCol="tf", outputCol="held").transform(counted)
+    df = held.agg(Summarizer.metrics("sum").summary(F.col("held"), F.col("w")).alias("s")).first()["s"]["sum"]
+    scale = Vectors.dense(np.log((1.0 + n) / (1.0 + df.toArray())) + 1.0)
     weigh = ElementwiseProduct(inputCol="tf", outputCol="raw", scalingVec=scale)
     norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)
     feats = norm.transform(weigh.transform(counted))
@@ -149,6 +169,8 @@ def fit_categoriser(train: DataFrame, max_iter: int = 100) -> PipelineModel:
                             regParam=1.0 / max(n, 1.0), elasticNetParam=0.0, standardization=False,
                             maxIter=max_iter, tol=1e-6)
     lr_model = lr.fit(feats)
+    # the summary of a two-label training holds the session, so the model could not be sent to executors with it
+    lr_model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
     counted.unpersist()
     labels = IndexToString(inputCol="prediction", outputCol="category", labels=base.stages[2].labels)
     return PipelineModel(stages=[base.stages[0], base.stages[1], weigh, norm, lr_model, labels])

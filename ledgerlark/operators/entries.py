@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from ledgerlark.operators.dimensions import broadcast_if_small
 REQUIRED_CELLS = ("category", "currency", "description", "who_paid", "cost", "share")
 
 
+#: Longest list of replacements written as one nested expression.
+NESTED_RULES = 60
+
+
 class RuleError(ValueError):
     """A cleaning rule whose pattern is not a valid regular expression."""
 
@@ -35,6 +41,34 @@ def _validated_rules(spark, rules: DataFrame, kind: str, regex: bool) -> list:
     return out
 
 
+def _settled(spark, rewrites: list) -> list[tuple[str, str]]:
+    """Each rewrite pattern with the text that is left after all later rules have seen its replacement.
+
+    A hit gives a constant, so what later rules make of it is worked out here, once for each rule.
+    """
+    texts = [r["replacement"] if r["replacement"] is not None else r["pattern"] for r in rewrites]
+    rules = spark.createDataFrame([(i, CI + r["pattern"], text) for i, (r, text) in enumerate(zip(rewrites, texts))],
+                                  "at int, pattern string, text string")
+    later = rules.select(F.col("at").alias("next"), F.col("pattern").alias("next_pattern"))
+    hits = rules.join(F.broadcast(later), (F.col("next") > F.col("at")) & F.regexp_like("text", F.col("next_pattern")))
+    follow = {row["at"]: row["next"] for row in hits.groupBy("at").agg(F.min("next").alias("next")).collect()}
+    for i in reversed(range(len(texts))):
+        if i in follow:
+            texts[i] = texts[follow[i]]
+    return [(CI + r["pattern"], text) for r, text in zip(rewrites, texts)]
+
+
+def _replace_each(text: Column, rules: list[tuple[str, str]]) -> Column:
+    """Replace the matches of every pattern, one rule after the other.
+
+    As literals the patterns are compiled once. Very long lists would nest too deeply, so they are folded over an array.
+    """
+    if len(rules) <= NESTED_RULES:
+        return reduce(lambda done, rule: F.regexp_replace(done, F.lit(rule[0]), F.lit(rule[1])), rules, text)
+    pairs = F.array(*(F.struct(F.lit(pattern).alias("p"), F.lit(new).alias("r")) for pattern, new in rules))
+    return F.aggregate(pairs, text, lambda done, rule: F.regexp_replace(done, rule["p"], rule["r"]))
+
+
 def clean_expression(spark, rules: DataFrame, text: Column) -> Column:
     """Clean a bank description with the ordered rule lists.
 
@@ -43,29 +77,18 @@ def clean_expression(spark, rules: DataFrame, text: Column) -> Column:
     2. remove: delete each literal, case-insensitively, in order;
     3. spacing; 4. title case; 5. acronym: whole-word matches become the
        pattern upper-cased.
-    Rules are folded with ``aggregate`` over literal arrays, so the plan stays
-    flat however long the lists are.
     """
     jre = spark._jvm.java.util.regex
     rewrites = _validated_rules(spark, rules, "rewrite", True)
     removes = _validated_rules(spark, rules, "remove", False)
     acronyms = _validated_rules(spark, rules, "acronym", True)
-    acc = F.coalesce(text, F.lit(""))
+    given = F.coalesce(text, F.lit(""))
     if rewrites:
-        arr = F.array(*[F.struct(F.lit(CI + r["pattern"]).alias("p"),
-                                 F.lit(r["replacement"] if r["replacement"] is not None else r["pattern"]).alias("r"))
-                        for r in rewrites])
-        acc = F.aggregate(arr, acc, lambda a, x: F.when(F.regexp_like(a, x["p"]), x["r"]).otherwise(a))
-    if removes:
-        arr = F.array(*[F.lit(CI + jre.Pattern.quote(r["pattern"])) for r in removes])
-        acc = F.aggregate(arr, acc, lambda a, p: F.regexp_replace(a, p, F.lit("")))
-    acc = title_case(normalise_spacing(acc))
-    if acronyms:
-        arr = F.array(*[F.struct(F.lit(CI + r"\b(?:" + r["pattern"] + r")\b").alias("p"),
-                                 F.lit(jre.Matcher.quoteReplacement(r["pattern"].upper())).alias("r"))
-                        for r in acronyms])
-        acc = F.aggregate(arr, acc, lambda a, x: F.regexp_replace(a, x["p"], x["r"]))
-    return acc
+        first, *others = [(F.regexp_like(given, F.lit(pattern)), F.lit(new)) for pattern, new in _settled(spark, rewrites)]
+        given = reduce(lambda chain, rule: chain.when(*rule), others, F.when(*first)).otherwise(given)
+    kept = _replace_each(given, [(CI + jre.Pattern.quote(r["pattern"]), "") for r in removes])
+    return _replace_each(title_case(normalise_spacing(kept)), [
+        (CI + r"\b(?:" + r["pattern"] + r")\b", jre.Matcher.quoteReplacement(r["pattern"].upper())) for r in acronyms])
 
 
 def clean_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
@@ -155,8 +178,11 @@ def allocate(entries: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def post_documents(entries: DataFrame, members: DataFrame, categories: DataFrame) -> DataFrame:
-    """Nested expense documents for posting, with an outcome per dated entry row."""
+def post_documents(entries: DataFrame, members: DataFrame, categories: DataFrame, shown: tuple[str, ...] = ()) -> DataFrame:
+    """Nested expense documents for posting, with an outcome per dated entry row.
+
+    Fields are null in entries that aren't posted, but for the columns of ``entries`` named in ``shown``.
+    """
     checks = validate_batches(entries).groupBy("group_id").agg(F.min("batch_ok").alias("batch_ok"))
     a = allocate(entries, members).join(broadcast_if_small(checks), "group_id", "left")
     labels = broadcast_if_small(categories.select(F.col("cat_name_subcat_name").alias("category"),
@@ -177,13 +203,8 @@ def post_documents(entries: DataFrame, members: DataFrame, categories: DataFrame
         F.struct(F.col("user_0").alias("user_id"), F.col("paid_0").alias("paid_share"), F.col("owed_0").alias("owed_share")),
         F.struct(F.col("user_1").alias("user_id"), F.col("paid_1").alias("paid_share"), F.col("owed_1").alias("owed_share")),
     )
-    return a.select(
-        "row_id", "group_id", F.col("post_status").alias("status"),
-        F.when(ok, date_dt).alias("date_dt"),
-        F.when(ok, F.col("description")).alias("description"),
-        F.when(ok, F.when(details != "", details)).alias("details"),
-        F.when(ok, F.col("cost_v")).alias("cost"),
-        F.when(ok, F.col("currency")).alias("currency"),
-        F.when(ok, F.col("label_subcat_id")).alias("subcat_id"),
-        F.when(ok, users).alias("users"),
-    )
+    fields = {
+        "date_dt": date_dt, "description": F.col("description"), "details": F.when(details != "", details), "cost": F.col("cost_v"),
+        "currency": F.col("currency"), "subcat_id": F.col("label_subcat_id"), "users": users}
+    return a.select("row_id", "group_id", *shown, F.col("post_status").alias("status"),
+                    *(F.when(ok, value).alias(name) for name, value in fields.items() if name not in shown))

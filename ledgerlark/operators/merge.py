@@ -64,12 +64,17 @@ def _prefixed(stage: DataFrame) -> DataFrame:
     return stage.select([F.col(c).alias(S + c) for c in stage.columns]).withColumn(S + "present", F.lit(True))
 
 
+def merge_strategy(stage: DataFrame) -> str:
+    """Which of the two plans suits the measured size of ``stage``."""
+    return "broadcast" if measured_bytes(stage) <= BROADCAST_BYTE_LIMIT else "shuffle"
+
+
 def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str,
                strategy: str = "auto") -> DataFrame:
-    """Return the merged fact with an extra ``merge_action`` column:
-    ``kept``, ``updated`` (fact rows) or ``inserted`` (new rows)."""
+    """Return the merged fact with two extra columns: ``merge_action``, which is ``kept``, ``updated``
+    (fact rows) or ``inserted`` (new rows), and ``date_before``, the ``date_dt`` that the row had (new rows: has)."""
     if strategy == "auto":
-        strategy = "broadcast" if measured_bytes(stage) <= BROADCAST_BYTE_LIMIT else "shuffle"
+        strategy = merge_strategy(stage)
     run = F.lit(run_date).cast("date")
     s = _prefixed(stage)
 
@@ -93,7 +98,7 @@ def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str
                 out.append(F.when(upd, run).otherwise(f_col(c)).alias(c))
             else:
                 out.append(f_col(c).alias(c))
-        return j.select(*out, F.when(upd, "updated").otherwise("kept").alias("merge_action"))
+        return j.select(*out, F.when(upd, "updated").otherwise("kept").alias("merge_action"), f_col("date_dt").alias("date_before"))
 
     def insert_side(rows: DataFrame) -> DataFrame:
         out = []
@@ -106,7 +111,7 @@ def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str
                 out.append(F.lit(None).cast(rows.schema[S + c].dataType).alias(c))
             else:
                 out.append(s_col(c).alias(c))
-        return rows.select(*out, F.lit("inserted").alias("merge_action"))
+        return rows.select(*out, F.lit("inserted").alias("merge_action"), s_col("date_dt").alias("date_before"))
 
     if strategy == "broadcast":
         b = F.broadcast(s)

@@ -15,6 +15,7 @@ from ledgerlark.plans.reports import staged
 from ledgerlark.session import shared_dir
 from ledgerlark.sources.sinks import warehouse_root
 from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.versions import exists
 
 log = logging.getLogger("ledgerlark")
 
@@ -44,14 +45,8 @@ def normalise_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return cat.normalised_descriptions(read_table(spark, folder, "expense_fact"))
 
 
-def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows with a description and its normalised text (normalised once per distinct text)."""
-    rows = training_set(spark, folder).where(F.col("exp_desc").isNotNull())
-    return rows.join(cat.normalised_descriptions(rows), "exp_desc")
-
-
 def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.tfidf_weights(_corpus(spark, folder).select("exp_desc", "normalised"))
+    return cat.tfidf_weights(cat.examples(training_set(spark, folder)))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,48 +59,48 @@ def model_path(spark: SparkSession, folder: str, warehouse: str | None = None) -
 
 
 def train_categoriser(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Fit on the train side, score the test side, refit on all rows, save that model and its
-    vocabulary, and return one row of sizes and accuracies."""
+    """Fit on the train side, score the test side, refit on all rows, save that model, its vocabulary and
+    a fingerprint of what it learnt from, and return one row of sizes and accuracies."""
     path = model_path(spark, folder, warehouse)
     shared_dir(spark)
-    # The labelled corpus feeds several fits and evaluations: cut its lineage once.
-    data = cat.holdout_sides(_corpus(spark, folder)).select("exp_id", "normalised", "label", "side").checkpoint()
+    # The labelled examples feed several fits and evaluations: cut their lineage once.
+    data = cat.examples(training_set(spark, folder)).select("normalised", "label", "side", "w").checkpoint()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
+
     def accuracy(model: PipelineModel, rows: DataFrame) -> float:
-        # Score each distinct (text, label) once, weighted by how many rows carry it.
-        grouped = rows.groupBy("normalised", "label").agg(F.count(F.lit(1)).alias("w"))
         hit = (F.col("label") == F.col("category")).cast("double") * F.col("w")
-        return cat.score(model, grouped).agg(F.sum(hit) / F.sum("w")).first()[0] or 0.0
+        return cat.score(model, rows).agg(F.sum(hit) / F.sum("w")).first()[0] or 0.0
 
     holdout_model = cat.fit_categoriser(train)
     holdout = accuracy(holdout_model, test)
     full_model = cat.fit_categoriser(data)
     insample = accuracy(full_model, data)
     full_model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(t,) for t in cat.vocabulary(full_model)], "term string").write.mode(
-        "overwrite").parquet(f"{path}/vocabulary")
-    top = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    save = lambda values, name: spark.createDataFrame([(v,) for v in values], "value string").write.mode("overwrite").parquet(f"{path}/{name}")
+    save(cat.vocabulary(full_model), "vocabulary")
+    save([cat.fingerprint(training_set(spark, folder))], "fingerprint")
+    top = train.groupBy("label").agg(F.sum("w").alias("n")).orderBy(F.desc("n"), "label").first()
+    in_test = F.when(F.col("side") == "test", F.col("w")).otherwise(0)
     stats = data.agg(
-        F.count_if(F.col("side") == "train").alias("n_train"),
-        F.count_if(F.col("side") == "test").alias("n_test"),
+        (F.coalesce(F.sum("w"), F.lit(0)) - F.coalesce(F.sum(in_test), F.lit(0))).alias("n_train"),
+        F.coalesce(F.sum(in_test), F.lit(0)).alias("n_test"),
         F.count_distinct("label").cast("int").alias("n_classes"),
-        (F.count_if((F.col("side") == "test") & (F.col("label") == F.lit(top["label"] if top else None)))
-         / F.greatest(F.count_if(F.col("side") == "test"), F.lit(1))).alias("majority_accuracy"),
+        (F.coalesce(F.sum(F.when(F.col("label") == F.lit(top["label"] if top else None), in_test)), F.lit(0))
+         / F.greatest(F.sum(in_test), F.lit(1))).alias("majority_accuracy"),
     )
     log.info("categoriser saved to %s: holdout %.4f, in-sample %.4f", path, holdout, insample)
     return stats.select("n_train", "n_test", "n_classes", F.lit(float(holdout)).alias("holdout_accuracy"),
                         F.lit(float(insample)).alias("insample_accuracy"), "majority_accuracy")
 
 
-def load_or_train(spark: SparkSession, folder: str, warehouse: str | None = None) -> PipelineModel:
-    """The saved full-data model for this data folder, training it first when absent."""
+def current_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> PipelineModel:
+    """The saved full-data model for this folder; it is trained first when absent or when the labelled history has changed."""
     path = model_path(spark, folder, warehouse)
-    try:
-        return PipelineModel.load(f"{path}/model")
-    except Exception:
-        train_categoriser(spark, folder, warehouse).collect()
-        return PipelineModel.load(f"{path}/model")
+    learnt = spark.read.parquet(f"{path}/fingerprint").first()[0] if exists(spark, f"{path}/fingerprint/_SUCCESS") else None
+    if learnt != cat.fingerprint(training_set(spark, folder)):
+        train_categoriser(spark, folder, warehouse)
+    return PipelineModel.load(f"{path}/model")
 
 
 def entry_texts(entries: DataFrame) -> DataFrame:
@@ -121,28 +116,30 @@ def score_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def score_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    model = load_or_train(spark, folder)
+    model = current_model(spark, folder)
     return score_texts(model, entry_texts(read_table(spark, folder, "entry_rows")))
 
 
-def categorise_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Fill categories for entry rows: the most frequent past label for known texts (confidence 1),
-    the model for the rest; written back beside each entry row."""
-    texts = entry_texts(read_table(spark, folder, "entry_rows"))
+def categorised(spark: SparkSession, folder: str, entries: DataFrame) -> DataFrame:
+    """The category of each entry with a description: the most frequent past label for known texts
+    (confidence 1), the model's for the rest."""
+    texts = entry_texts(entries)
     history = cat.labelled_history(staged(spark, folder), _categories(spark, folder))
     batch = texts.select(F.col("text").alias("exp_desc")).distinct()
     known = cat.most_frequent(cat.label_frequency(history.join(batch, "exp_desc", "left_semi")))
     known = known.select(F.col("exp_desc").alias("text"), F.col("label").alias("h_category"))
     looked = texts.join(known, "text", "left")
-    misses = looked.where(F.col("h_category").isNull()).select("text")
-    model = load_or_train(spark, folder)
-    scored = score_texts(model, misses)
-    res = looked.join(scored, "text", "left").select(
+    scored = score_texts(current_model(spark, folder), looked.where(F.col("h_category").isNull()).select("text"))
+    return looked.join(scored, "text", "left").select(
         "row_id", "text",
         F.coalesce(F.col("h_category"), F.col("category")).alias("category"),
         F.when(F.col("h_category").isNotNull(), F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
         F.when(F.col("h_category").isNotNull(), "history").otherwise("model").alias("source"),
     )
+
+
+def categorise_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fill categories for all entry rows and write them back beside each row."""
     path = out or f"{warehouse_root(spark)}/entry_categories"
-    res.write.mode("overwrite").parquet(path)
+    categorised(spark, folder, read_table(spark, folder, "entry_rows")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

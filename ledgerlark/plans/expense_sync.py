@@ -13,7 +13,7 @@ from ledgerlark.plans.merging import store_merge
 from ledgerlark.schemas import EXPENSE_BUSINESS, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS
 from ledgerlark.sources.sinks import empty_table, run_warehouse, write_counted
 from ledgerlark.sources.tables import read_table, table_path
-from ledgerlark.sources.versions import current_table
+from ledgerlark.sources.versions import StoredFact
 
 DEFAULT_RUN_DATE = "2027-01-01"
 # Documents changed up to this many days before the fact's newest change are pulled again.
@@ -50,12 +50,16 @@ def windowed_stage(spark: SparkSession, folder: str, fact: DataFrame, run_date:
     return docs_op.stage_rows(docs, read_table(spark, folder, "members"))
 
 
-def merge_into_fact(rows: DataFrame, fact: DataFrame, warehouse: str, run_date: str, null_safe: bool = False) -> DataFrame:
-    """Stage ``rows``, merge them into ``fact``, store the result as the current version and empty the stage."""
-    stage = f"{warehouse}/expense_stage"
+def stored_expenses(spark: SparkSession, folder: str, warehouse: str) -> StoredFact:
+    return StoredFact(spark, folder, warehouse, "expense_fact", EXPENSE_FACT)
+
+
+def merge_into_fact(rows: DataFrame, fact: StoredFact, run_date: str, null_safe: bool = False) -> DataFrame:
+    """Stage ``rows``, merge them into ``fact``, store the months that change and empty the stage."""
+    stage = f"{fact.warehouse}/expense_stage"
     write_counted(rows, stage)
-    merged = store_merge(fact, fact.sparkSession.read.parquet(stage), expense_spec(null_safe), run_date, warehouse, "expense_fact")
-    empty_table(fact.sparkSession, stage, EXPENSE_FACT)
+    merged = store_merge(fact, fact.spark.read.parquet(stage), expense_spec(null_safe), run_date)
+    empty_table(fact.spark, stage, EXPENSE_FACT)
     return merged
 
 
@@ -63,11 +67,10 @@ def sync_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAU
                          null_safe: bool = False, warehouse: str | None = None) -> DataFrame:
     """Incremental expense sync: merge the documents changed lately into the expense fact.
 
-    With a ``warehouse``, the fact is its current version, so daily runs build on each other.
+    With a ``warehouse``, the fact is the one kept there, so daily runs build on each other.
     """
-    root = run_warehouse(spark, warehouse)
-    fact = current_table(spark, folder, root, "expense_fact", EXPENSE_FACT)
-    return merge_into_fact(windowed_stage(spark, folder, fact, run_date), fact, root, run_date, null_safe)
+    fact = stored_expenses(spark, folder, run_warehouse(spark, warehouse))
+    return merge_into_fact(windowed_stage(spark, folder, fact.read(), run_date), fact, run_date, null_safe)
 
 
 def quarters(docs: DataFrame) -> list[tuple[str, str]]:
@@ -85,14 +88,13 @@ def expense_backfill(spark: SparkSession, folder: str, run_date: str = DEFAULT_R
 
     Versions of one expense can lie in different quarters, so the newest is chosen over all of them.
     """
-    root = run_warehouse(spark, warehouse)
-    fact = current_table(spark, folder, root, "expense_fact", EXPENSE_FACT)
+    fact = stored_expenses(spark, folder, run_warehouse(spark, warehouse))
     docs, members = read_documents(spark, folder), read_table(spark, folder, "members")
-    stage = f"{root}/expense_backfill_stage"
+    stage = f"{fact.warehouse}/expense_backfill_stage"
     empty_table(spark, stage, EXPENSE_FACT)
     for first, end in quarters(docs):
         write_counted(docs_op.stage_rows(docs.where((F.col("date") >= first) & (F.col("date") < end)), members), stage, "append")
-    merged = merge_into_fact(docs_op.newest_rows(spark.read.parquet(stage)), fact, root, run_date)
+    merged = merge_into_fact(docs_op.newest_rows(spark.read.parquet(stage)), fact, run_date)
     empty_table(spark, stage, EXPENSE_FACT)
     return merged
 

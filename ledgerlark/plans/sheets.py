@@ -13,7 +13,7 @@ from ledgerlark.plans.merging import store_merge
 from ledgerlark.schemas import BALANCE_COLUMNS, BALANCE_FACT, INCOME_COLUMNS, INCOME_FACT, SHEET_ROWS
 from ledgerlark.sources.sinks import empty_table, log, overwrite_table, run_warehouse, write_counted
 from ledgerlark.sources.tables import table_path
-from ledgerlark.sources.versions import current_table, next_version
+from ledgerlark.sources.versions import StoredFact
 
 DEFAULT_RUN_DATE = "2027-01-01"
 
@@ -49,30 +49,31 @@ def parsed(rows: DataFrame, load: SheetLoad) -> DataFrame:
     return sh.parse_sheet(rows, load.sheet, list(load.keys), load.drop_blank_amount)
 
 
-def load_rows(rows: DataFrame, fact: DataFrame, load: SheetLoad, warehouse: str, run_date: str) -> DataFrame:
-    """Write the sheet's rejected rows, stage and merge the others, store the fact's new version and empty the stage.
+def load_rows(rows: DataFrame, fact: StoredFact, load: SheetLoad, run_date: str) -> DataFrame:
+    """Write the sheet's rejected rows, stage and merge the others, store what changes in the fact and empty the stage.
 
     Without a row for the sheet nothing is written and the fact is returned.
     """
-    spark = fact.sparkSession
     if rows.where(F.col("sheet") == load.sheet).isEmpty():
         log.info("%s: no rows, nothing written", load.sheet)
-        return fact.select(*load.columns)
+        return fact.read()
     checked = parsed(rows, load)
-    write_counted(sh.rejects_of(checked), f"{warehouse}/{load.fact}_rejects")
-    stage = overwrite_table(sh.stage_of(checked, list(load.columns)), warehouse, f"{load.fact}_stage")
-    spec = load.spec(f"{run_date}/{next_version(spark, warehouse, load.fact)}")
-    merged = store_merge(fact, stage, spec, run_date, warehouse, load.fact)
-    empty_table(spark, f"{warehouse}/{load.fact}_stage", stage.schema)
+    write_counted(sh.rejects_of(checked), f"{fact.warehouse}/{load.fact}_rejects")
+    stage = overwrite_table(sh.stage_of(checked, list(load.columns)), fact.warehouse, f"{load.fact}_stage")
+    merged = store_merge(fact, stage, load.spec(f"{run_date}/{fact.next_version()}"), run_date)
+    empty_table(fact.spark, f"{fact.warehouse}/{load.fact}_stage", stage.schema)
     return merged
 
 
+def stored_sheet_fact(spark: SparkSession, folder: str, warehouse: str, load: SheetLoad) -> StoredFact:
+    return StoredFact(spark, folder, warehouse, load.fact, load.schema)
+
+
 def run_load(spark: SparkSession, folder: str, load: SheetLoad, run_date: str = DEFAULT_RUN_DATE,
              warehouse: str | None = None) -> DataFrame:
-    """Load one sheet of the export. With a ``warehouse``, the fact is its current version."""
-    root = run_warehouse(spark, warehouse)
-    fact = current_table(spark, folder, root, load.fact, load.schema)
-    return load_rows(read_sheet_rows(spark, folder), fact, load, root, run_date)
+    """Load one sheet of the export. With a ``warehouse``, the fact is the one kept there."""
+    fact = stored_sheet_fact(spark, folder, run_warehouse(spark, warehouse), load)
+    return load_rows(read_sheet_rows(spark, folder), fact, load, run_date)
 
 
 def load_income_sheet(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

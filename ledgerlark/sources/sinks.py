@@ -28,10 +28,10 @@ def run_warehouse(spark: SparkSession, warehouse: str | None = None) -> str:
     return warehouse_root(spark, warehouse or f"{shared_dir(spark)}/warehouse/run-{uuid.uuid4().hex[:12]}")
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> dict:
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition: str | None = None) -> dict:
     """Write ``df`` as Parquet and return ``{'rows': n, 'columns': k}`` observed during the write."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path, partitionBy=partition)
     counts = {"rows": obs.get["rows"], "columns": len(df.columns)}
     log.info("wrote %s: %d rows, %d columns", path, counts["rows"], counts["columns"])
     return counts

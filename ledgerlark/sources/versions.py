@@ -1,18 +1,25 @@
-"""Numbered folders below a table's folder: versions of a fact, micro-batches of a stream.
+"""Facts stored by month, where a new version holds only the months that a load changed.
 
-A folder counts once its write has finished. The newest finished version is the current one, so
-an interrupted write leaves the version before it in place, and its retry takes the same number.
-A warehouse has one writer at a time.
+Every version is a folder of months; a small list beside it, written last, names them. Each month is
+read from the newest version that lists it, and months that no version lists from the given
+table, so a small load writes little however large the fact is. An interrupted write has no
+list: it is never read, and its retry takes the same number. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from ledgerlark.sources.sinks import write_counted
 from ledgerlark.sources.tables import read_table, table_path
 
+NO_MONTH = "none"
+
 
 def _located(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,22 +41,69 @@ def completed(spark: SparkSession, table: str, kind: str = "version") -> list[in
                   if name.startswith(f"{kind}=") and exists(spark, f"{table}/{name}/_SUCCESS"))
 
 
-def next_version(spark: SparkSession, warehouse: str, name: str) -> int:
-    return max(completed(spark, f"{warehouse}/{name}"), default=0) + 1
-
-
-def write_version(df: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Write ``df`` as the new current version of table ``name`` and return what was written."""
-    path = f"{warehouse}/{name}/version={next_version(df.sparkSession, warehouse, name)}"
-    write_counted(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
-def current_table(spark: SparkSession, folder: str, warehouse: str, name: str, schema: StructType) -> DataFrame:
-    """The current version in ``warehouse``; before the first, the table in ``folder``; with neither, a new empty table."""
-    done = completed(spark, f"{warehouse}/{name}")
-    if done:
-        return spark.read.parquet(f"{warehouse}/{name}/version={done[-1]}")
-    if exists(spark, table_path(folder, name)):
-        return read_table(spark, folder, name)
-    return write_version(spark.createDataFrame([], schema), warehouse, name)
+def month_of(date: str) -> Column:
+    """The month of a time as text; rows without a time form a month of their own."""
+    return F.coalesce(F.substring(F.col(date).cast("string"), 1, 7), F.lit(NO_MONTH))
+
+
+@dataclass(frozen=True)
+class StoredFact:
+    """Table ``name`` as given in ``folder`` and changed by the versions in ``warehouse``; empty when there is neither."""
+
+    spark: SparkSession
+    folder: str
+    warehouse: str
+    name: str
+    schema: StructType
+
+    @property
+    def path(self) -> str:
+        return f"{self.warehouse}/{self.name}"
+
+    def next_version(self) -> int:
+        return max(completed(self.spark, f"{self.path}/months"), default=0) + 1
+
+    def newest(self) -> dict[int, list[str]]:
+        """The months to read from each version."""
+        done = completed(self.spark, f"{self.path}/months")
+        if not done:
+            return {}
+        lists = self.spark.read.schema("month string, version int").parquet(f"{self.path}/months").where(F.col("version").isin(done))
+        months: dict[int, list[str]] = {}
+        for month, version in lists.groupBy("month").agg(F.max("version")).collect():
+            months.setdefault(version, []).append(month)
+        return months
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The current rows, or those of some months; folders of other months aren't opened."""
+        chosen, columns = self.newest(), self.schema.names
+        if exists(self.spark, table_path(self.folder, self.name)):
+            rows = read_table(self.spark, self.folder, self.name).select(columns)
+        else:
+            rows = self.spark.createDataFrame([], self.schema)
+        if chosen:
+            rows = rows.where(~month_of("date_dt").isin([month for listed in chosen.values() for month in listed]))
+        if months is not None:
+            rows = rows.where(month_of("date_dt").isin(months))
+            chosen = {version: [month for month in listed if month in set(months)] for version, listed in chosen.items()}
+        chosen = {version: listed for version, listed in chosen.items() if listed}
+        if not chosen:
+            return rows
+        layout = StructType([*self.schema.fields]).add("version", IntegerType()).add("month", StringType())
+        stored = (self.spark.read.schema(layout).option("basePath", f"{self.path}/rows")
+                  .parquet(*(f"{self.path}/rows/version={version}" for version in sorted(chosen))))
+        wanted = ((F.col("version") == version) & F.col("month").isin(listed) for version, listed in chosen.items())
+        return rows.unionByName(stored.where(reduce(Column.__or__, wanted)).select(columns))
+
+    def store(self, rows: DataFrame, months: list[str]) -> None:
+        """Write ``rows``, all there are in ``months``, as a new version."""
+        version = self.next_version()
+        parts = rows.select(*self.schema.names, month_of("date_dt").alias("month")).hint("rebalance", "month")
+        write_counted(parts, f"{self.path}/rows/version={version}", partition="month")
+        listed = self.spark.createDataFrame([(month,) for month in months], "month string").coalesce(1)
+        listed.write.mode("overwrite").parquet(f"{self.path}/months/version={version}")
+
+
+def months_in(rows: DataFrame, *dates: str) -> list[str]:
+    """All months of the given time columns: as many as the calendar has, at most."""
+    return sorted(row[0] for row in rows.select(F.explode(F.array(*map(month_of, dates)))).distinct().collect())

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlark.operators import documents as docs_op
-from ledgerlark.plans.expense_sync import DEFAULT_RUN_DATE, merge_into_fact
+from ledgerlark.plans.expense_sync import DEFAULT_RUN_DATE, merge_into_fact, stored_expenses
 from ledgerlark.schemas import EXPENSE_DOC, EXPENSE_FACT
 from ledgerlark.sources.sinks import run_warehouse
 from ledgerlark.sources.tables import read_table, table_path
-from ledgerlark.sources.versions import current_table
+from ledgerlark.sources.versions import completed
 from ledgerlark.streaming.log import feed_pattern, logged, stream_folder
 
 
@@ -30,14 +30,31 @@ def start(spark: SparkSession, feed: str, members: DataFrame, work: str, files_p
 
 
 def changes(spark: SparkSession, work: str) -> DataFrame:
-    """The newest logged version of each key, as stage rows."""
-    return docs_op.newest_rows(logged(spark, f"{work}/log", EXPENSE_FACT))
+    """The newest logged version of each key, as stage rows.
+
+    They are kept as a state that covers the log up to some batch, so only batches that came since are read from the log.
+    """
+    state = completed(spark, f"{work}/state", "upto")
+    batches = completed(spark, f"{work}/log", "batch")
+    done = state[-1] if state else -1
+    new = [number for number in batches if number > done]
+    if new:
+        newest = docs_op.newest_rows(logged(spark, f"{work}/log", EXPENSE_FACT, new).unionByName(state_upto(spark, work, done)))
+        done = new[-1]
+        newest.write.mode("overwrite").parquet(f"{work}/state/upto={done}")
+    return state_upto(spark, work, done)
+
+
+def state_upto(spark: SparkSession, work: str, batch: int) -> DataFrame:
+    return spark.createDataFrame([], EXPENSE_FACT) if batch < 0 else spark.read.schema(EXPENSE_FACT).parquet(f"{work}/state/upto={batch}")
 
 
 def stream_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
-                           work_dir: str | None = None) -> DataFrame:
-    """Take in the documents that came since the last call and merge all logged changes into the expense fact."""
+                           work_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Take in the documents that came since the last call and merge all changes seen so far into the expense fact.
+
+    With a ``warehouse``, the fact is the one kept there, which the daily jobs use too.
+    """
     work = work_dir or stream_folder(spark, folder, "expense-feed")
     start(spark, table_path(folder, "expense_docs"), read_table(spark, folder, "members"), work).awaitTermination()
-    root = run_warehouse(spark)
-    return merge_into_fact(changes(spark, work), current_table(spark, folder, root, "expense_fact", EXPENSE_FACT), root, run_date)
+    return merge_into_fact(changes(spark, work), stored_expenses(spark, folder, run_warehouse(spark, warehouse)), run_date)

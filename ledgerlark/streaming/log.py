@@ -16,10 +16,11 @@ def stream_folder(spark: SparkSession, folder: str, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def logged(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
-    """All rows of finished batches."""
-    batches = [f"{log}/batch={number}" for number in completed(spark, log, "batch")]
-    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+def logged(spark: SparkSession, log: str, schema: StructType, batches: list[int] | None = None) -> DataFrame:
+    """All rows of the given batches; by default, of all finished ones."""
+    numbers = completed(spark, log, "batch") if batches is None else batches
+    paths = [f"{log}/batch={number}" for number in numbers]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def feed_pattern(path: str) -> str:

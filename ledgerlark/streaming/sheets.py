@@ -11,11 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.plans.sheets import DEFAULT_RUN_DATE, LOADS, load_rows
+from ledgerlark.plans.sheets import DEFAULT_RUN_DATE, LOADS, load_rows, stored_sheet_fact
 from ledgerlark.schemas import BALANCE_COLUMNS, SHEET_ROWS
 from ledgerlark.sources.sinks import run_warehouse
 from ledgerlark.sources.tables import table_path
-from ledgerlark.sources.versions import current_table
 from ledgerlark.streaming.log import feed_pattern, logged, stream_folder
 
 
@@ -34,7 +33,7 @@ def load_logged(spark: SparkSession, folder: str, work: str, run_date: str, ware
     """Load all logged rows into the three facts; returns them in the balance layout, tagged by sheet."""
     rows, parts = logged(spark, f"{work}/log", SHEET_ROWS), []
     for load in LOADS:
-        fact = load_rows(rows, current_table(spark, folder, warehouse, load.fact, load.schema), load, warehouse, run_date)
+        fact = load_rows(rows, stored_sheet_fact(spark, folder, warehouse, load), load, run_date)
         columns = [F.col(c) if c in fact.columns else F.lit(None).cast("string").alias(c) for c in BALANCE_COLUMNS]
         parts.append(fact.select(F.lit(load.sheet).alias("fact"), *columns))
     return reduce(DataFrame.unionByName, parts)

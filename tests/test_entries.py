@@ -1,3 +1,5 @@
+import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -32,6 +34,29 @@ def test_cleaning_examples(spark):
     assert got == {1: "Shop", 2: "Joe's BBQ Hut", 3: "O'shea 7Eleven", 4: ""}
 
 
+def apply_in_order(text, rewrites, removes):
+    """The ordered rules by definition."""
+    for pattern, new in rewrites:
+        if re.search(pattern, text, re.IGNORECASE):
+            text = new if new is not None else pattern
+    for pattern in removes:
+        text = re.sub(re.escape(pattern), "", text, flags=re.IGNORECASE)
+    return " ".join(text.split()).title()
+
+
+@pytest.mark.parametrize("n", [20, 1200])
+def test_long_rule_lists_equal_ordered_rules(spark, n):
+    pick = random.Random(n)
+    word = lambda: "".join(pick.choices("abc", k=4 if n > 100 else 2))
+    rewrites = [(word(), pick.choice([None, word(), f"{word()} {word()}"])) for _ in range(n)]
+    removes = [word()[:3] for _ in range(n // 4)]
+    rules = [(i, "rewrite", i, *rule) for i, rule in enumerate(rewrites)] + [(n + i, "remove", i, p, None) for i, p in enumerate(removes)]
+    texts = [f"{word()}{word()} xyz {word()}" if i % 3 else f"zz {i}" for i in range(60)]
+    cleaned = clean_descriptions(entries(spark, [(i, 1, "d", text) for i, text in enumerate(texts)]), spark.createDataFrame(rules, RULES))
+    assert {r["row_id"]: r["description"] for r in cleaned.collect()} == {
+        i: apply_in_order(text, rewrites, removes) for i, text in enumerate(texts)}
+
+
 def test_bad_rule_fails_before_running(spark):
     rules = spark.createDataFrame([(1, "rewrite", 1, "caf(e", "Cafe")], RULES)
     with pytest.raises(RuleError):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlark.operators import documents as docs_op
 from ledgerlark.operators import sheets as sh
 from ledgerlark.operators.merge import merge_counts, merge_rows
-from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact
+from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact, stored_expenses
 from ledgerlark.schemas import BALANCE_FACT, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS, INCOME_FACT
-from ledgerlark.sources.versions import completed, current_table
+from ledgerlark.sources.versions import completed
 from ledgerlark.streaming import expense_feed as expense_stream
 
 MEMBERS = "group_id long, user_id long, slot int, person string, first_name string, last_name string, hint string, group_name string"
@@ -109,18 +109,19 @@ def test_stream_restart_equals_one_merge(spark):
     expense_stream.start(spark, f"{feed}/part=[0-2]/*.parquet", members(spark), job).awaitTermination()
     # restart on the same checkpoint with all files: only new files are read
     expense_stream.start(spark, f"{feed}/part=*/*.parquet", members(spark), job).awaitTermination()
-    final = merge_into_fact(expense_stream.changes(spark, job), empty_fact(spark), os.path.join(work, "warehouse"), RUN)
+    final = merge_into_fact(expense_stream.changes(spark, job), stored_expenses(spark, work, os.path.join(work, "warehouse")), RUN)
     assert len(completed(spark, f"{job}/log", "batch")) >= 2
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_merges_build_on_the_current_version(spark):
     warehouse = tempfile.mkdtemp(prefix="warehouse-test-")
-    fact = lambda: current_table(spark, warehouse, warehouse, "expense_fact", EXPENSE_FACT)
-    assert fact().count() == 0  # made when absent
+    stored = stored_expenses(spark, warehouse, warehouse)
+    fact = stored.read
+    assert fact().count() == 0  # empty when absent
     for changed, cost in (("2024-01-06T00:00:00Z", "10.00"), ("2024-02-06T00:00:00Z", "12.00")):
         docs = spark.createDataFrame([doc(1, changed, cost=cost)], EXPENSE_DOC)
-        merge_into_fact(docs_op.stage_rows(docs, members(spark)), fact(), warehouse, RUN)
+        merge_into_fact(docs_op.stage_rows(docs, members(spark)), stored, RUN)
     assert fact().columns == EXPENSE_COLUMNS and {r["exp_cost"] for r in fact().collect()} == {Decimal("12.00")}
     counts = {r["action"]: r["rows"] for r in spark.read.parquet(f"{warehouse}/expense_fact_merge_counts").collect()}
     assert counts == {"inserted": 0, "updated": 2, "unchanged": 0}
