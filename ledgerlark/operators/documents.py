@@ -26,6 +26,18 @@ def change_window(docs: DataFrame, low, high) -> DataFrame:
     return docs.where((F.col("updated_at") >= first) & (F.col("updated_at") < end))
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """The newest version of each document, once."""
+    rest = [name for name in docs.columns if name not in ("id", "updated_at")]
+    newest = docs.groupBy("id").agg(F.max("updated_at").alias("updated_at"), F.max_by(F.struct(*rest), "updated_at").alias("d"))
+    return newest.select("id", "updated_at", "d.*").select(docs.columns)
+
+
+def latest_dated(docs: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` documents with the latest business dates, whole, so that no participant is cut off; 0 means all."""
+    return docs.orderBy(F.desc("date"), F.desc("id")).limit(limit) if limit else docs
+
+
 def group_names(members: DataFrame) -> DataFrame:
     return members.groupBy("group_id").agg(F.min("group_name").alias("group_name"))
 
