@@ -8,8 +8,8 @@ from ledgerlark.operators import settlement
 from ledgerlark.operators.dimensions import category_dimension, month_start_rates
 from ledgerlark.operators.staging import stage_spending
 from ledgerlark.plans.entries import DEFAULT_EDIT_TIME, apply_bulk_edits
-from ledgerlark.plans.expense_sync import DEFAULT_RUN_DATE, sync_expense_changes
-from ledgerlark.plans.reports import overview_of
+from ledgerlark.plans.expense_sync import DEFAULT_RUN_DATE, stored_expenses, sync_expense_changes
+from ledgerlark.plans.reports import overview_of, stored_totals
 from ledgerlark.plans.sheets import BALANCES, INCOME, INVESTMENTS, run_load
 from ledgerlark.sources.sinks import run_warehouse
 from ledgerlark.sources.tables import read_table
@@ -19,14 +19,15 @@ def daily_refresh(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
                   warehouse: str | None = None) -> DataFrame:
     """Sync, apply bulk edits, sync again, load the three sheets, and report the overview from the stored facts.
 
-    Each step works on the current versions that the steps before it left in the warehouse.
+    Each step works on the facts as the steps before it left them in the warehouse. The overview adds up
+    only months that have changed since the last refresh there.
     """
     root = run_warehouse(spark, warehouse)
     sync_expense_changes(spark, folder, run_date, warehouse=root)
     apply_bulk_edits(spark, folder, edit_time, root)
     spending = sync_expense_changes(spark, folder, run_date, warehouse=root)
     income, balances, _ = (run_load(spark, folder, load, run_date, root) for load in (INCOME, BALANCES, INVESTMENTS))
-    return overview_of(spark, folder, spending, income, balances)
+    return overview_of(spark, folder, spending, income, balances, totals=stored_totals(stored_expenses(spark, folder, root)))
 
 
 def restated_months(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlark.operators import balances as bal
 from ledgerlark.operators import calendar as cal
@@ -17,6 +18,7 @@ from ledgerlark.operators.dimensions import category_dimension, month_start_rate
 from ledgerlark.operators.settlement import settled_balances
 from ledgerlark.operators.staging import stage_spending
 from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.versions import StoredFact, months_in
 
 STAGED_COLUMNS = [
     "date", "deleted_dt", "created_dt", "updated_dt", "exp_id", "group_id", "cat_id", "cat_name", "cat_name_new", "subcat_id",
@@ -104,14 +106,40 @@ def monthly_grouped_spending(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("group_id", "person", "month_date", *mon.group_columns())
 
 
+def spending_totals(spark: SparkSession, folder: str, spending: DataFrame) -> DataFrame:
+    """Monthly totals of the given expense rows, with the dimensions in ``folder``."""
+    rates = month_start_rates(read_table(spark, folder, "fx_daily"))
+    rows = stage_spending(spending, category_dimension(read_table(spark, folder, "category_tree")), rates)
+    return mon.expense_month_totals(rows, read_table(spark, folder, "members"))
+
+
+def stored_totals(fact: StoredFact) -> DataFrame:
+    """Monthly totals of a stored expense fact, kept beside it: only months changed since the last call are added up again.
+
+    Members, categories and rates count as they are when a month is added up.
+    """
+    sums = [field for value in ("expense", *mon.SPENDING_GROUPS) for field in (f"{value} double", f"{value}__n long")]
+    schema = StructType.fromDDL(", ".join(["group_id long", "person string", "month_date date", *sums]))
+    totals = StoredFact(fact.spark, fact.warehouse, fact.warehouse, "expense_month_totals", schema, "month_date")
+    # a version of the totals covers all versions of the fact with lower numbers
+    done, now = totals.next_version() - 1, fact.next_version()
+    if done < now:
+        months = fact.changed_since(done) if done else None
+        rows = spending_totals(fact.spark, fact.folder, fact.read(months))
+        totals.store(rows, months_in(fact.read(), fact.date) if months is None else months, now)
+    return totals.read()
+
+
 def overview_of(spark: SparkSession, folder: str, spending: DataFrame, income: DataFrame, balances: DataFrame,
-                zero_fill: bool = False, convert_income: bool = False) -> DataFrame:
-    """The monthly overview over the given facts, with the dimensions in ``folder``."""
+                zero_fill: bool = False, convert_income: bool = False, totals: DataFrame | None = None) -> DataFrame:
+    """The monthly overview over the given facts, with the dimensions in ``folder``.
+
+    ``totals`` are the monthly totals of ``spending``, if they are known already.
+    """
     members = read_table(spark, folder, "members")
     rates = month_start_rates(read_table(spark, folder, "fx_daily"))
-    rows = stage_spending(spending, category_dimension(read_table(spark, folder, "category_tree")), rates)
     return mon.overview(
-        cal.calendar_months(spending), members, mon.expense_month_totals(rows, members),
+        cal.calendar_months(spending), members, spending_totals(spark, folder, spending) if totals is None else totals,
         mon.income_month_totals(income, rates if convert_income else None),
         bal.monthly_savings(bal.balances_in_base(bal.balance_intervals(balances), rates)),
         zero_fill=zero_fill,

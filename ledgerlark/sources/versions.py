@@ -55,6 +55,8 @@ class StoredFact:
     warehouse: str
     name: str
     schema: StructType
+    #: The time or date column that months are taken from.
+    date: str = "date_dt"
 
     @property
     def path(self) -> str:
@@ -74,6 +76,10 @@ class StoredFact:
             months.setdefault(version, []).append(month)
         return months
 
+    def changed_since(self, version: int) -> list[str]:
+        """Months that ``version`` or a later one has written."""
+        return sorted(month for number, months in self.newest().items() if number >= version for month in months)
+
     def read(self, months: list[str] | None = None) -> DataFrame:
         """The current rows, or those of some months; folders of other months aren't opened."""
         chosen, columns = self.newest(), self.schema.names
@@ -82,9 +88,9 @@ class StoredFact:
         else:
             rows = self.spark.createDataFrame([], self.schema)
         if chosen:
-            rows = rows.where(~month_of("date_dt").isin([month for listed in chosen.values() for month in listed]))
+            rows = rows.where(~month_of(self.date).isin([month for listed in chosen.values() for month in listed]))
         if months is not None:
-            rows = rows.where(month_of("date_dt").isin(months))
+            rows = rows.where(month_of(self.date).isin(months))
             chosen = {version: [month for month in listed if month in set(months)] for version, listed in chosen.items()}
         chosen = {version: listed for version, listed in chosen.items() if listed}
         if not chosen:
@@ -95,10 +101,10 @@ class StoredFact:
         wanted = ((F.col("version") == version) & F.col("month").isin(listed) for version, listed in chosen.items())
         return rows.unionByName(stored.where(reduce(Column.__or__, wanted)).select(columns))
 
-    def store(self, rows: DataFrame, months: list[str]) -> None:
-        """Write ``rows``, all there are in ``months``, as a new version."""
-        version = self.next_version()
-        parts = rows.select(*self.schema.names, month_of("date_dt").alias("month")).hint("rebalance", "month")
+    def store(self, rows: DataFrame, months: list[str], version: int | None = None) -> None:
+        """Write ``rows``, all there are in ``months``, as a new version: by default, the next one."""
+        version = version or self.next_version()
+        parts = rows.select(*self.schema.names, month_of(self.date).alias("month")).hint("rebalance", "month")
         write_counted(parts, f"{self.path}/rows/version={version}", partition="month")
         listed = self.spark.createDataFrame([(month,) for month in months], "month string").coalesce(1)
         listed.write.mode("overwrite").parquet(f"{self.path}/months/version={version}")

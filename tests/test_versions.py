@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from ledgerlark.operators.documents import stage_rows
 from ledgerlark.operators.merge import merge_rows
 from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact, stored_expenses, sync_expense_changes, windowed_stage
+from ledgerlark.plans.refresh import daily_refresh
+from ledgerlark.plans.reports import overview_of, stored_totals
 from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_DOC
-from ledgerlark.operators.documents import stage_rows
 from ledgerlark.sources.tables import read_table
 
 RUN = "2027-01-01"
@@ -42,3 +46,26 @@ def test_stored_sync_equals_one_merge(spark, tiny, tmp_path):
     expected = rows(merge_rows(fact, windowed_stage(spark, tiny, fact, RUN), expense_spec(), RUN))
     assert rows(sync_expense_changes(spark, tiny, RUN, warehouse=str(tmp_path))) == expected
     assert rows(sync_expense_changes(spark, tiny, RUN, warehouse=str(tmp_path))) == expected
+
+
+def test_overview_follows_late_edits(spark, tiny, tmp_path):
+    def close(a, b):
+        return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1e-6
+
+    by_key = lambda frame: {(r.group_id, r.person, r.month_date): r for r in frame.collect()}
+    daily_refresh(spark, tiny, warehouse=str(tmp_path)).count()
+    fact = stored_expenses(spark, tiny, str(tmp_path))
+    totals = lambda: {int(name.split("=")[1]): os.listdir(tmp_path / "expense_month_totals/rows" / name)
+                      for name in os.listdir(tmp_path / "expense_month_totals/rows") if "=" in name}
+    before = totals()
+    late = fact.read().where("deleted_dt is null").orderBy("date_dt", "exp_id", "user_id").limit(1).selectExpr(
+        "* except (exp_cost, owed_share, updated_dt)", "exp_cost + 100 as exp_cost", "cast(owed_share + 100 as decimal(18,2)) as owed_share",
+        "timestamp_ntz'2027-01-03 00:00:00' as updated_dt").withColumn("exp_cost", F.col("exp_cost").cast("decimal(18,2)"))
+    merge_into_fact(late.select(EXPENSE_COLUMNS), fact, RUN)
+    income, balances = (read_table(spark, tiny, name) for name in ("income_fact", "balance_fact"))
+    kept = by_key(overview_of(spark, tiny, fact.read(), income, balances, totals=stored_totals(fact)))
+    rebuilt = by_key(overview_of(spark, tiny, fact.read(), income, balances))
+    assert kept.keys() == rebuilt.keys()
+    assert all(close(a, b) for key in kept for a, b in zip(kept[key], rebuilt[key]))
+    added, = totals().keys() - before.keys()
+    assert len([name for name in totals()[added] if name.startswith("month=")]) == 1
