@@ -17,9 +17,10 @@ from struct import pack
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlark.llm.merges import MergeRules, load_rules, tokenizer_path
 from ledgerlark.llm.tables import read
@@ -142,23 +143,10 @@ def groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield group
 
 
-RESULT = StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 DIGEST = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
                      StructField("decoded_sha256", StringType())])
 
 
-def encoded_column(column: str, vocabulary: str) -> Column:
-    """A struct of the ``ids`` of a text and the text ``decoded`` from them."""
-    @F.pandas_udf(RESULT)
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = encoder(vocabulary)
-        for batch in texts:
-            ids = [found for group in groups(batch) for found in bpe.encode(group)]
-            yield pd.DataFrame({"ids": [i.astype("int32") for i in ids], "decoded": [bpe.decode(i) for i in ids]})
-
-    return encode(column)
-
-
 def digest_column(column: str, vocabulary: str) -> Column:
     """Number of tokens, and digests of the ids (little-endian, 32 bits) and of the decoded text."""
     @F.pandas_udf(DIGEST)
@@ -176,10 +164,25 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> Dat
     """Encode every text and decode it again: ``doc_id``, ``ids``, ``decoded``.
 
     Null and empty texts have no ids; repeated rows are encoded alike; an empty table
-    gives no rows. ``vocabulary`` defaults to the word vocabulary in TOKENIZER_DIR.
+    gives no rows. Results leave a worker after every ``GROUP_CHARS`` characters, so it holds few of
+    them, and one very long text at most. ``vocabulary`` defaults to the word vocabulary in TOKENIZER_DIR.
     """
     path = vocabulary or tokenizer_path(VOCABULARY)
-    return documents.select("doc_id", encoded_column("text", path).alias("e")).select("doc_id", "e.ids", "e.decoded")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = encoder(path)
+        for batch in batches:
+            at = 0
+            for group in groups(batch.column("text").to_pylist()):
+                size, ids = len(group), [*bpe.encode(group)]
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view("int32")))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, size), lists, pa.array(map(bpe.decode, ids), pa.string())],
+                                                 ["doc_id", "ids", "decoded"])
+                at += size
+
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
 
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
