@@ -42,7 +42,8 @@ MEMO = 600_000
 #: A pair of ids as one number: the first times ``SPAN`` plus the second.
 SPAN = 1 << 20
 #: No token of either tokenizer goes on across a space or line end that follows other signs, or from a letter to these marks.
-CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W\d_])(?=[.,;:!?])")
+#: The pattern starts with all signs that can follow a cut, as that makes the search fast.
+CUT = re.compile(r"[ \n.,;:!?](?:(?<=\S[ \n])|(?<=[^\W\d_][.,;:!?]))")
 SPACE = "▁"
 
 
@@ -51,6 +52,20 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def cut(text: str) -> list[str]:
+    """The stretches of a text."""
+    if "\0" in text:
+        starts = [match.start() for match in CUT.finditer(text)]
+        return [text[start:stop] for start, stop in zip([0, *starts], [*starts, len(text)])]
+    return CUT.sub("\0\\g<0>", text).split("\0")
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting is faster here than hashing, which ``numpy.unique`` does."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
@@ -136,7 +151,7 @@ class Aligner:
 
     def stretches(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' stretches as numbers, one after the other, and where each text starts; an empty text has none."""
-        split = [CUT.split(" " + text) if text else [] for text in texts]
+        split = [cut(" " + text) if text else [] for text in texts]
         used = set().union(*split)
         new = used - self.known.keys()
         if len(self.known) + len(new) > MEMO:
@@ -195,9 +210,9 @@ def task_counts(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
         for batch in batches:
             for group in groups(batch.column(0).to_pylist()):
                 numbers, starts, _ = spelled_alike(bpe, group)
-                said = np.unique(np.repeat(np.arange(len(group)), np.diff(starts)) << 32 | numbers)  # each stretch once a text
+                said = distinct(np.repeat(np.arange(len(group)), np.diff(starts)) << 32 | numbers)  # each stretch once a text
                 pairs, _, at = bpe.links(said & (1 << 32) - 1)
-                once = np.unique((said >> 32)[at] << 40 | pairs)
+                once = distinct((said >> 32)[at] << 40 | pairs)
                 found.append(counted(once & (1 << 40) - 1))
                 if len(found) == 8:
                     found = [merged(found)]
