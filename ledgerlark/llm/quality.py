@@ -15,7 +15,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -35,8 +35,8 @@ FENCE = 3.0
 #: Ratio between neighbouring sketch bins: quantiles are right within 2 %.
 GAMMA = 1.04
 OFFSET = 1e-3
-#: Groups with fewer documents borrow the thresholds of their language, then of the corpus.
-MIN_GROUP = 200
+#: A group's quartiles weigh as its documents, those of its language as this many, and so on up to the corpus.
+PRIOR = 20
 
 
 def repeated_words(words: list[bytes], size: int = REPEAT_WINDOW) -> int:
@@ -132,13 +132,17 @@ def thresholds(shares: DataFrame) -> DataFrame:
     sketch = stored(sketches(shares), "quality-sketches")
     fine, by_lang, all_rows = (quartiles(sketch, keys) for keys in (["lang_key", "source_key"], ["lang_key"], []))
     spread = lambda t: F.struct(F.col("total"), F.col("low"), F.col("high"))
+
+    def blended(own: str, general: tuple[Column, Column]) -> tuple[Column, Column]:
+        share = F.col(f"{own}.total") / (F.col(f"{own}.total") + PRIOR)
+        return tuple(share * F.col(f"{own}.{q}") + (1 - share) * value for q, value in zip(("low", "high"), general))
+
     levels = (fine.select("lang_key", "source_key", "measure", spread(fine).alias("fine"))
               .join(by_lang.select("lang_key", "measure", spread(by_lang).alias("lang")), ["lang_key", "measure"])
               .join(all_rows.select("measure", spread(all_rows).alias("corpus")), "measure"))
-    chosen = (F.when(F.col("fine.total") >= MIN_GROUP, F.col("fine"))
-              .when(F.col("lang.total") >= MIN_GROUP, F.col("lang")).otherwise(F.col("corpus")))
+    low, high = blended("fine", blended("lang", (F.col("corpus.low"), F.col("corpus.high"))))
     floors = F.create_map(*(x for name, floor in ADAPTIVE.items() for x in (F.lit(name), F.lit(floor))))
-    limits = levels.select("lang_key", "source_key", "measure", chosen.alias("c"), floors[F.col("measure")].alias("floor"))
+    limits = levels.select("lang_key", "source_key", "measure", F.struct(low.alias("low"), high.alias("high")).alias("c"), floors[F.col("measure")].alias("floor"))
     limit = F.col("c.high") + FENCE * F.greatest(F.col("c.high") - F.col("c.low"), F.col("floor"))
     return limits.groupBy("lang_key", "source_key").agg(
         *(F.max(F.when(F.col("measure") == name, limit)).alias(f"{name}_limit") for name in ADAPTIVE))

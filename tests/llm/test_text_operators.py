@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,6 +95,15 @@ def test_quality_rejects_outliers_of_their_group(spark):
     assert quality.quality_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [30, 199, 201])
+def test_a_small_group_is_judged_by_its_own_kind(spark, n):
+    # invented prose and a source of tables, which is kept whether it has few documents or many
+    clean = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = [(i, f"{clean} {i}", "en", "plain") for i in range(400)] + [(1000 + i, clean.replace(" ", " | ", 12) + f" {i}", "en", "tables") for i in range(n)]
+    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert report.filter("not kept").count() == 0
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
