@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerlark.llm.tables import bounded, stored
 
-#: Longer host names can't exist.
-MAX_HOST = 253
-
 
 def host_of(url: str) -> Column:
     """Lower-case host of a URL without user, port and final dot; null if there is none."""
     authority = F.regexp_extract(F.trim(F.lower(F.col(url))), r"^[a-z][a-z0-9+.\-]*://([^/?#\\]*)", 1)
     host = F.regexp_replace(F.regexp_replace(authority, "^.*@", ""), r"\.?(:[0-9]*)?$", "")
-    return F.when((host != "") & (F.length(host) <= MAX_HOST), host)
+    return F.when(host != "", host)
 
 
 def listed_intervals(entries: DataFrame) -> DataFrame:
@@ -45,7 +42,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     rows = captures.select(F.struct("*").alias("row"), host_of(url).alias("host"), F.col(fetched).alias("at"))
     # each host is looked up once, however many captures it has
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # no listed domain has more labels than this, so a long host needs no longer suffixes
+    deepest = entries.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    suffixes = F.transform(F.sequence(F.greatest(F.size(labels) - deepest + 1, F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = rows.select("host").filter("host is not null").distinct()
     found = hosts.select("host", F.explode(suffixes).alias("domain")).join(listed_intervals(entries), "domain")
     periods = found.groupBy("host").agg(F.sort_array(
