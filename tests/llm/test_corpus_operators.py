@@ -80,14 +80,14 @@ def test_contained_items(spark):
     near = [w if i != 30 else "changed" for i, w in enumerate(item)]
     half = item[:35]
     long_text = prose(5, 5000)
-    rows = [(1, " ".join(long_text[:2500] + item + long_text[2500:])), (2, " ".join(near).upper() + "!"), (3, " ".join(half)), (4, "tiny item"), (5, None), (6, ""),
+    rows = [(1, " ".join(long_text[:2500] + item + long_text[2500:])), (2, " ".join(near).upper() + "!"), (3, " ".join(half)), (4, "Tiny item!"), (8, "a tiny item"), (5, None), (6, ""),
             (7, ", ".join(other)), (7, ", ".join(other)), (None, " ".join(other))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 as w0", "0 as hash")
     items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, " ".join(short)), (4, None), (5, " ".join(item))], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(1, 1), (1, 5), (2, 1), (2, 5), (7, 2), (None, 2)}
+    assert found == {(1, 1), (1, 5), (2, 1), (2, 5), (4, 3), (7, 2), (None, 2)}
     clean = decontamination.remove_contaminated(docs, items)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 5, 6, 8]
     assert decontamination.remove_contaminated(docs, items.limit(0)).count() == len(rows)
     assert decontamination.contained_items(docs.limit(0), items).count() == 0
 
@@ -143,19 +143,48 @@ def test_licences(spark):
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
             (6, " ".join(prose(1, 20)) + " This work is licensed under the GNU General Public License, version 2.")]
     docs = spark.createDataFrame(rows + sample, "doc_id long, text string").selectExpr("*", "1 as features", "2 as line")
-    found = {(r.doc_id, r.line, r.family) for r in licences.find_licences(docs).filter("confirmed").collect()}
-    assert found == {(1, 2, "MIT"), (5, 1, "Apache"), (6, 1, "GPL")}
+    found = {(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).filter("confirmed").collect()}
+    assert found == {(1, 1, "MIT"), (5, 1, "Apache"), (6, 1, "GPL")}
+
+
+HEADERS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "CC-BY-SA": "Text available under CC BY-SA 4.0.",
+    "CC-BY": "Available under Creative Commons Attribution 4.0 International",
+    "Apache": "// SPDX-License-Identifier: Apache-2.0",
+}
+
+
+def test_standard_notices_are_confirmed(spark):
+    lines = lambda seed: ".\n".join(" ".join(prose(seed + i, 12)) for i in range(4)) + ".\n"
+    rows = [(1000 + i, lines(9000 + 10 * i)) for i in range(150)]
+    rows += [(i, lines(7000 + 10 * i) + notice + "\n\n" + lines(8000 + 10 * i)) for i, notice in enumerate(HEADERS.values())]
+    rows += [(20, HEADERS["MIT"]), (20, HEADERS["MIT"]), (21, " ".join(prose(1, 20_000)) + ".\n" + HEADERS["BSD"]), (22, None), (23, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as family", "2 as paragraph")
+    found = sorted((r.doc_id, r.family) for r in licences.find_licences(docs).collect() if r.confirmed)
+    assert found == [*enumerate(HEADERS), (20, "MIT"), (20, "MIT"), (21, "BSD")]
 
 
 def test_url_filter(spark):
     day = lambda n: dt.date(2026, 1, n)
     entries = [("bad.com", day(5), True), ("bad.com", day(10), False), ("BAD.com", day(20), True), ("sub.bad.com", day(12), True), ("x.org", day(3), True), ("x.org", day(3), False), (None, day(1), True)]
-    urls = ["http://bad.com/a", "https://u:p@Sub.Bad.com:80/x?y", "http://notbad.com", "ftp://x.org.", "nonsense", None]
+    urls = ["http://bad.com/a", "https://u:p@Sub.Bad.com:80/x?y", "http://notbad.com", "ftp://x.org.", "nonsense", None, "http://" + "a." * 200 + "bad.com/"]
     rows = [(url, None if n == 31 else day(n)) for url in urls for n in range(1, 32)]
     found = url_filter.filter_urls(spark.createDataFrame(rows, "url string, fetched_at date").selectExpr("*", "1 as host"),
                                    spark.createDataFrame(entries, "domain string, dated date, listed boolean"))
     def blocked(url, at):
-        host = {0: "bad.com", 1: "sub.bad.com", 2: "notbad.com", 3: "x.org"}.get(urls.index(url))
+        host = {0: "bad.com", 1: "sub.bad.com", 2: "notbad.com", 3: "x.org", 6: "bad.com"}.get(urls.index(url))
         bad = at is not None and host in ("bad.com", "sub.bad.com") and (day(5) <= at < day(10) or at >= day(20))
         return bad or at is not None and (host == "sub.bad.com" and at >= day(12) or host == "x.org" and at >= day(3))
     result = found.collect()
