@@ -35,11 +35,11 @@ HOLDOUT_SEED = 42
 HOLDOUT_TEST_SHARE = 0.25
 
 
-def labelled_history(stage: DataFrame, categories: DataFrame, since: str | None = None) -> DataFrame:
-    """Staged rows with the category dimension's label (untouched by description tags)."""
+def labelled_history(stage: DataFrame, categories: DataFrame, since: str | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows with the category dimension's label (untouched by description tags), and columns named in ``more``."""
     rows = stage if since is None else stage.where(F.col("date") >= F.lit(since).cast("timestamp_ntz"))
     labels = broadcast_if_small(categories.select("subcat_id", F.col("cat_name_subcat_name").alias("label")))
-    return rows.join(labels, "subcat_id", "inner").select("exp_id", "user_id", "date", "exp_desc", "label")
+    return rows.join(labels, "subcat_id", "inner").select("exp_id", "user_id", "date", "exp_desc", "label", *more)
 
 
 def label_frequency(history: DataFrame) -> DataFrame:
@@ -58,6 +58,15 @@ def most_frequent(freq: DataFrame) -> DataFrame:
         "exp_desc", F.col("b.label").alias("label"), (-F.col("b.neg_rows")).alias("rows"))
 
 
+def unusual_labels(history: DataFrame) -> DataFrame:
+    """Expenses whose label isn't the one that more than half of their description's rows carry (``new_cat``)."""
+    totals = label_frequency(history).groupBy("exp_desc").agg(
+        F.max_by("label", "rows").alias("new_cat"), (F.max("rows") / F.sum("rows")).alias("usual_share"))
+    mixed = totals.where((F.col("usual_share") > 0.5) & (F.col("usual_share") < 1))
+    found = history.join(broadcast_if_small(mixed), "exp_desc").where(F.col("label") != F.col("new_cat"))
+    return found.select("exp_id", "group_id", "exp_desc", "label", "new_cat", "usual_share").distinct()
+
+
 def most_recent(history: DataFrame) -> DataFrame:
     """Per description the label of its latest row; ties to the larger exp_id, then smaller label."""
     h = history.where(F.col("exp_desc").isNotNull())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +20,19 @@ def people(members: DataFrame) -> DataFrame:
     return broadcast_if_small(members.select("user_id", "person").distinct())
 
 
+def live_rows(fact: DataFrame) -> DataFrame:
+    """The rows of the newest version of each expense, unless it is deleted."""
+    newest = F.max("updated_dt").over(Window.partitionBy("exp_id"))
+    return fact.withColumn("newest", newest).where((F.col("updated_dt") == F.col("newest")) & F.col("deleted_dt").isNull())
+
+
+#: Rows equal in these are copies of one.
+SHARE = ["exp_id", "user_id", "group_id", "exp_currency", "creation_method", "paid_share", "owed_share"]
+
+
 def settled_balances(fact: DataFrame, members: DataFrame) -> DataFrame:
     """Net amounts per member and currency, from the newest live version of each expense; copies of a row count once."""
-    newest = F.max("updated_dt").over(Window.partitionBy("exp_id"))
-    live = fact.withColumn("newest", newest).where((F.col("updated_dt") == F.col("newest")) & F.col("deleted_dt").isNull())
-    rows = live.select("exp_id", "user_id", "group_id", "exp_currency", "creation_method", "paid_share", "owed_share").distinct()
+    rows = live_rows(fact).select(*SHARE).distinct()
     is_payment = F.coalesce(F.col("creation_method").isin(*NON_SPENDING_METHODS), F.lit(False))
 
     def net(which: Column) -> Column:
@@ -35,6 +45,28 @@ def settled_balances(fact: DataFrame, members: DataFrame) -> DataFrame:
         (F.col("spending_net") + F.col("payment_net")).cast(MONEY).alias("balance"))
 
 
+def member_statement(fact: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's entries in order of date with the running balance, by group and currency.
+
+    Months are added up first and lines numbered within them, so no task has to hold a member's whole history.
+    """
+    shares = live_rows(fact).groupBy(*SHARE).agg(F.min("date_dt").alias("date_dt"), F.min("exp_desc").alias("exp_desc"))
+    account = ["group_id", "user_id", "exp_currency"]
+    lines = shares.groupBy(*account, "exp_id").agg(
+        F.min("date_dt").alias("date_dt"), F.min("exp_desc").alias("exp_desc"), F.sum("paid_share").alias("paid"), F.sum("owed_share").alias("owed"))
+    lines = lines.withColumns({"net": F.col("paid") - F.col("owed"), "month": month_start(F.col("date_dt"))})
+    earlier = Window.partitionBy(*account).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = lines.groupBy(*account, "month").agg(F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net")).select(
+        *(F.col(name).alias(f"of_{name}") for name in (*account, "month")),
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"), F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("net_before"))
+    same = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in (*account, "month")))
+    upto = Window.partitionBy(*account, "month").orderBy("date_dt", "exp_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.withColumns({"line": F.count(F.lit(1)).over(upto), "sum": F.sum("net").over(upto)}).join(months, same)
+    return numbered.join(people(members), "user_id", "left").select(
+        "group_id", "user_id", "person", "exp_currency", (F.col("line") + F.col("lines_before")).alias("line_no"), "date_dt", "exp_id", "exp_desc",
+        F.col("paid").cast(MONEY).alias("paid"), F.col("owed").cast(MONEY).alias("owed"), (F.col("sum") + F.col("net_before")).cast(MONEY).alias("balance"))
+
+
 def restated_months(before: DataFrame, after: DataFrame, members: DataFrame) -> DataFrame:
     """Months in which an expense weighs more or less in ``after`` than in ``before`` (staged rows), per member."""
     def owed(rows: DataFrame, side: str) -> DataFrame:

@@ -13,8 +13,8 @@ from ledgerlark.operators import categoriser as cat
 from ledgerlark.operators.dimensions import category_dimension
 from ledgerlark.plans.reports import staged
 from ledgerlark.session import shared_dir
-from ledgerlark.sources.sinks import warehouse_root
-from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.sinks import overwrite_table, run_warehouse, warehouse_root
+from ledgerlark.sources.tables import read_table, table_path
 from ledgerlark.sources.versions import exists
 
 log = logging.getLogger("ledgerlark")
@@ -143,3 +143,23 @@ def categorise_entries(spark: SparkSession, folder: str, out: str | None = None)
     path = out or f"{warehouse_root(spark)}/entry_categories"
     categorised(spark, folder, read_table(spark, folder, "entry_rows")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+#: Cells of a bulk edit row, all text.
+EDIT_CELLS = ("exp_id", "delete_flag", "new_desc", "new_details", "new_cost", "new_paid_0", "new_owed_0", "new_paid_1", "new_owed_1",
+              "new_cat", "new_currency")
+
+
+def review_categories(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Find spending filed under another category than its description usually has.
+
+    The corrections are written as rows of the bulk edit sheet, in ``expense_edits.parquet``, ready for the job that applies edits.
+    """
+    history = cat.labelled_history(staged(spark, folder), _categories(spark, folder), more=("group_id",))
+    root = run_warehouse(spark, warehouse)
+    found = overwrite_table(cat.unusual_labels(history), root, "unusual_categories")
+    given = {"exp_id": F.col("exp_id").cast("string"), "new_cat": F.col("new_cat")}
+    edits = found.groupBy("exp_id").agg(F.min("new_cat").alias("new_cat")).select(
+        F.monotonically_increasing_id().alias("row_id"), *(given.get(cell, F.lit(None).cast("string")).alias(cell) for cell in EDIT_CELLS))
+    edits.write.mode("overwrite").parquet(table_path(root, "expense_edits"))
+    return found

@@ -15,6 +15,8 @@ from ledgerlark.operators import calendar as cal
 from ledgerlark.operators import detail as det
 from ledgerlark.operators import monthly as mon
 from ledgerlark.operators.dimensions import category_dimension, month_start_rates
+from ledgerlark.operators.returns import investment_returns as yearly_returns
+from ledgerlark.operators.settlement import member_statement as statement_of
 from ledgerlark.operators.settlement import settled_balances
 from ledgerlark.operators.staging import stage_spending
 from ledgerlark.sources.tables import read_table
@@ -172,3 +174,13 @@ def settle_up(spark: SparkSession, folder: str) -> DataFrame:
 def account_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's change between two balances, split into money paid in or out and growth."""
     return bal.account_growth(read_table(spark, folder, "balance_fact"), read_table(spark, folder, "invest_fact"))
+
+
+def member_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's live entries in order of date, with the running balance that ``settle_up`` ends on."""
+    return statement_of(read_table(spark, folder, "expense_fact"), read_table(spark, folder, "members"))
+
+
+def investment_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's yearly money-weighted return between its first and last balance."""
+    return yearly_returns(read_table(spark, folder, "balance_fact"), read_table(spark, folder, "invest_fact"))
