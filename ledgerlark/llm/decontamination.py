@@ -23,12 +23,6 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def padded(words: Column) -> Column:
-    """Words filled up to one shingle, so that a shorter text is a shingle of its own."""
-    missing = F.when(F.size(words) > 0, SHINGLE_WORDS - F.size(words)).otherwise(0)
-    return F.concat(words, F.array_repeat(F.lit(""), F.greatest(missing, F.lit(0))))
-
-
 def windows(words: Column, size: int = SHINGLE_WORDS) -> Column:
     """``size`` neighbouring elements from every position as structs; at the end some are null."""
     return F.arrays_zip(*(F.slice(words, i + 1, F.greatest(F.size(words), F.lit(0))).alias(f"w{i}") for i in range(size)))
@@ -49,7 +43,7 @@ def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     names = [f"w{i}" for i in range(SHINGLE_WORDS)]
     item_shingles = shingles(items.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct(),
-                             ["item_id", "item_hash"], padded(words_of("text"))).distinct()
+                             ["item_id", "item_hash"], words_of("text")).distinct()
     sized = item_shingles.groupBy("item_id", "item_hash").agg(
         F.count("*").alias("n"), F.sort_array(F.collect_set(F.xxhash64(*(F.xxhash64(n) for n in names)))).alias("hashes"))
     needed = F.ceil(F.col("n") * CONTAINMENT)
@@ -58,17 +52,25 @@ def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     wanted = stored(item_shingles.join(sized.select("item_id", "item_hash", "n"), ["item_id", "item_hash"]), "item-shingles")
 
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    hashed = F.transform(padded(words_of("text")), lambda word: F.xxhash64(word))
+    hashed = F.transform(words_of("text"), lambda word: F.xxhash64(word))
     candidates = (shingles(texts, ["doc_id", "text_hash"], hashed).select("doc_id", "text_hash", F.xxhash64(*names).alias("hash"))
                   .join(bounded(sketches), "hash", "left_semi").select("doc_id", "text_hash").distinct())
     chosen = stored(candidates.select(F.col("doc_id").alias("c_id"), F.col("text_hash").alias("c_hash")), "candidates")
     same = F.col("doc_id").eqNullSafe(F.col("c_id")) & (F.col("text_hash") == F.col("c_hash"))
-    confirmed = (shingles(texts.join(bounded(chosen), same, "left_semi"), ["doc_id", "text_hash"], padded(words_of("text")))
+    confirmed = (shingles(texts.join(bounded(chosen), same, "left_semi"), ["doc_id", "text_hash"], words_of("text"))
                  .join(bounded(wanted), names)
                  .groupBy("doc_id", "text_hash", "item_id", "item_hash", "n", *names).agg(F.lit(1).alias("once"))
                  .groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(F.count("*").alias("n_shared"), F.max("n").alias("n_shingles")))
-    return (confirmed.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-            .filter(F.col("containment") >= CONTAINMENT).drop("item_hash"))
+    found = (confirmed.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+             .filter(F.col("containment") >= CONTAINMENT).drop("item_hash"))
+    short = stored(items.select("item_id", words_of("text").alias("said")).filter(F.size("said").between(1, SHINGLE_WORDS - 1)).distinct(), "short-items")
+    return found if short.isEmpty() else found.unionByName(equal_texts(texts, short))
+
+
+def equal_texts(texts: DataFrame, short: DataFrame) -> DataFrame:
+    """Documents that say no more and no less than a short item."""
+    same = texts.withColumn("said", words_of("text")).join(bounded(short), "said").select("doc_id", "text_hash", "item_id").distinct()
+    return same.select("*", F.lit(1).cast("long").alias("n_shared"), F.lit(1).cast("long").alias("n_shingles"), F.lit(1.0).alias("containment"))
 
 
 def remove_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:

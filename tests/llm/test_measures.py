@@ -65,6 +65,7 @@ def test_contained_items_by_definition(spark, seed):
         for _ in range(pick.randrange(3)):
             item[pick.randrange(len(item))] = "changed"
         documents[i] = item if i % 4 == 0 else phrase(pick.randrange(40)) + item + phrase(pick.randrange(40))
+    documents |= {100 + i: item for i, item in items.items()}
     runs = lambda w: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     expected = {(d, i) for d, text in documents.items() for i, item in items.items() if len(runs(item) & runs(text)) >= 0.8 * len(runs(item))}
     frame = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{name} long, text string")
