@@ -82,7 +82,8 @@ def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
              .select("ring", F.expr(f"if(bit = {2 * WIDTH}, ring, ring | shiftleft(1L, bit))").alias("probe"), "at")
              .select("ring", key("probe")))
     budgets = [f"bit_count((ring ^ other) & {(1 << n * WIDTH) - 1}) <= {n * max_bits // SEGMENTS}" for n in (2, 3)]
-    matched = tries.join(index, "key").filter(" and ".join(["ring != other", *budgets, f"bit_count(ring ^ other) <= {max_bits}"]))
+    # far more rows than Spark expects of a table this small, so neither side may be broadcast
+    matched = tries.hint("merge").join(index, "key").filter(" and ".join(["ring != other", *budgets, f"bit_count(ring ^ other) <= {max_bits}"]))
     back = lambda c: F.expr(f"shiftleft({c}, at * {WIDTH}) | shiftrightunsigned({c}, 64 - at * {WIDTH})")
     pair = matched.select(back("ring").alias("x"), back("other").alias("y"))
     return pair.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

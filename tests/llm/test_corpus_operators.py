@@ -57,6 +57,12 @@ def test_close_pairs_finds_all(spark, bits):
     assert found == {(min(p), max(p)) for p in combinations(signed, 2) if ((p[0] ^ p[1]) & (1 << 64) - 1).bit_count() <= bits}
 
 
+def test_close_pairs_are_not_broadcast(spark):
+    """Each fingerprint is tried under dozens of keys: many more rows than the size of its table suggests."""
+    plan = simhash.close_pairs(spark.range(1000).withColumnRenamed("id", "fp"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(spark):
     base = prose(1, 400)
     edited = [*base[:200], "changed", *base[201:]]
