@@ -147,10 +147,11 @@ def test_a_document_with_only_a_common_phrase_does_not_stand_between_others(spar
 def test_licences(spark):
     sample = [(100 + i, " ".join(prose(i + 50, 30))) for i in range(150)]
     rows = [(1, "intro\nReleased under the MIT License."), (2, "a driving license is required"), (3, None), (4, ""), (5, "Licensed under the Apache License, Version 2.0."),
-            (6, " ".join(prose(1, 20)) + " This work is licensed under the GNU General Public License, version 2.")]
+            (6, " ".join(prose(1, 20)) + " This work is licensed under the GNU General Public License, version 2."),
+            (7, "_Licensed_ _under_ _the_ _Apache_ _License_, _Version_ _2.0_.")]
     docs = spark.createDataFrame(rows + sample, "doc_id long, text string").selectExpr("*", "1 as features", "2 as line")
     found = {(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).filter("confirmed").collect()}
-    assert found == {(1, 1, "MIT"), (5, 1, "Apache"), (6, 1, "GPL")}
+    assert found == {(1, 1, "MIT"), (5, 1, "Apache"), (6, 1, "GPL"), (7, 1, "Apache")}
 
 
 HEADERS = {
