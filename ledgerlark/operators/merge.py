@@ -13,8 +13,9 @@ Rules shared by every fact:
 Two physical plans give the same rows.  When the stage is small (measured in
 bytes) it is broadcast: the fact is scanned once for a broadcast left join and
 once, key columns only, for a broadcast semi-join that finds matched keys, and
-is never shuffled.  Otherwise both sides are shuffled once into a full outer
-join on the keys.
+is never shuffled.  Otherwise the stage's keys are marked in a bit table of bounded
+size, which is broadcast.  Fact rows whose bit isn't set match nothing and stay where
+they are; only the others are shuffled and joined with the stage.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from ledgerlark.operators.dimensions import BROADCAST_BYTE_LIMIT, measured_bytes
 
 S = "s__"  # prefix of stage columns after the join
+# Words of 64 bits in the bit table of stage keys: at most some tens of MB, however large the stage is.
+KEY_WORDS = 1 << 20
 
 
 @dataclass
@@ -64,6 +67,20 @@ def _prefixed(stage: DataFrame) -> DataFrame:
     return stage.select([F.col(c).alias(S + c) for c in stage.columns]).withColumn(S + "present", F.lit(True))
 
 
+def split_by_keys(fact: DataFrame, stage: DataFrame, keys: list[str], words: int = KEY_WORDS) -> tuple[DataFrame, DataFrame]:
+    """``fact`` in two parts: rows whose key may be in ``stage`` (all that are, and some others), and the rest.
+
+    Every stage key sets one bit, chosen by its hash, in a table of ``words`` words.
+    """
+    hashed = F.xxhash64(*(F.col(k).try_cast(fact.schema[k].dataType) for k in keys))  # equal values of other types hash otherwise
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words)).alias("key_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+    marks = stage.groupBy(word).agg(F.bit_or(bit).alias("key_bits"))
+    tested = fact.select("*", word).join(F.broadcast(marks), "key_word", "left")
+    hit = F.coalesce(F.col("key_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return tested.where(hit).select(fact.columns), tested.where(~hit).select(fact.columns)
+
+
 def merge_strategy(stage: DataFrame) -> str:
     """Which of the two plans suits the measured size of ``stage``."""
     return "broadcast" if measured_bytes(stage) <= BROADCAST_BYTE_LIMIT else "shuffle"
@@ -122,11 +139,12 @@ def merge_rows(fact: DataFrame, stage: DataFrame, spec: MergeSpec, run_date: str
         hit = hit.select([F.col(k).alias(S + k) for k in spec.keys]).withColumn("hit", F.lit(True))
         new = s.join(hit, [S + k for k in spec.keys], "left").where(F.col("hit").isNull())
         return kept.unionByName(insert_side(new))
-    fact_m = fact.withColumn("f__present", F.lit(True))
-    j = fact_m.join(s, _key_match(spec.keys), "full")
-    kept = fact_side(j.where(F.col("f__present").isNotNull()))
-    new = insert_side(j.where(F.col("f__present").isNull()))
-    return kept.unionByName(new)
+    possible, others = split_by_keys(fact, stage, spec.keys)
+    # neither side is small, whatever its files suggest, so none may be broadcast
+    joined = fact_side(possible.join(s.hint("merge"), _key_match(spec.keys), "left"))
+    new = s.join(possible.select(*spec.keys).hint("merge"), _key_match(spec.keys), "left_anti")
+    untouched = others.select(*spec.columns, F.lit("kept").alias("merge_action"), F.col("date_dt").alias("date_before"))
+    return joined.unionByName(untouched).unionByName(insert_side(new))
 
 
 def merge_counts(merged: DataFrame, stage: DataFrame, keys: list[str]) -> DataFrame:

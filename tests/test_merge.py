@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.operators import documents as docs_op
 from ledgerlark.operators import sheets as sh
-from ledgerlark.operators.merge import merge_counts, merge_rows
+from ledgerlark.operators.merge import merge_counts, merge_rows, split_by_keys
 from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact, stored_expenses
 from ledgerlark.schemas import BALANCE_FACT, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS, INCOME_FACT
 from ledgerlark.sources.versions import completed
@@ -48,6 +48,15 @@ def test_expense_merge_guard_and_change_tests(spark):
         assert {r["merge_action"] for r in out2.collect()} == {"kept"}
 
 
+def test_a_large_stage_is_joined_only_with_rows_that_it_can_match(spark):
+    fact = spark.range(4000).selectExpr("if(id = 7, null, id) as exp_id", "id % 2 as user_id")
+    stage = spark.range(0, 6000, 200).selectExpr("cast(id as int) as exp_id", "0 as user_id").union(spark.sql("select null, 1"))
+    for words, most in ((1 << 12, 100), (1, 4000)):
+        possible, others = split_by_keys(fact, stage, EXPENSE_KEYS, words)
+        assert possible.join(stage, EXPENSE_KEYS).count() == 20 and possible.count() <= most
+        assert sorted(map(str, possible.union(others).collect())) == sorted(map(str, fact.collect()))
+
+
 def test_null_only_change_needs_null_safe(spark):
     base = spark.createDataFrame([doc(1, "2024-01-06T00:00:00Z")], EXPENSE_DOC)
     fact = merge_rows(empty_fact(spark), docs_op.stage_rows(base, members(spark)), expense_spec(), RUN).select(*EXPENSE_COLUMNS)
