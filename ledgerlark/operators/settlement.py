@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from ledgerlark.operators.staging import NON_SPENDING_METHODS
 
 #: Smaller changes of an amount are rounding.
 CENT_HALF = 0.005
+#: Rows of a statement that one task sorts, about.
+TASK_ROWS = 500_000
 
 
 def people(members: DataFrame) -> DataFrame:
@@ -26,6 +26,13 @@ def live_rows(fact: DataFrame) -> DataFrame:
     return fact.withColumn("newest", newest).where((F.col("updated_dt") == F.col("newest")) & F.col("deleted_dt").isNull())
 
 
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over more tasks than the session's setting where ``count`` rows need them."""
+    tasks = -(-count // TASK_ROWS)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows
+
+
 #: Rows equal in these are copies of one.
 SHARE = ["exp_id", "user_id", "group_id", "exp_currency", "creation_method", "paid_share", "owed_share"]
 
@@ -49,19 +56,22 @@ def member_statement(fact: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's entries in order of date with the running balance, by group and currency.
 
     Months are added up first and lines numbered within them, so no task has to hold a member's whole history.
+    The number of tasks grows with the fact, so that what one of them sorts doesn't.
     """
-    shares = live_rows(fact).groupBy(*SHARE).agg(F.min("date_dt").alias("date_dt"), F.min("exp_desc").alias("exp_desc"))
+    count = fact.count()
+    shares = live_rows(spread(fact, count, "exp_id")).groupBy(*SHARE).agg(F.min("date_dt").alias("date_dt"), F.min("exp_desc").alias("exp_desc"))
     account = ["group_id", "user_id", "exp_currency"]
     lines = shares.groupBy(*account, "exp_id").agg(
         F.min("date_dt").alias("date_dt"), F.min("exp_desc").alias("exp_desc"), F.sum("paid_share").alias("paid"), F.sum("owed_share").alias("owed"))
     lines = lines.withColumns({"net": F.col("paid") - F.col("owed"), "month": month_start(F.col("date_dt"))})
+    key = F.struct(*account, "month").alias("key")  # equal where the same parts are null
     earlier = Window.partitionBy(*account).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     months = lines.groupBy(*account, "month").agg(F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net")).select(
-        *(F.col(name).alias(f"of_{name}") for name in (*account, "month")),
+        key,
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"), F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("net_before"))
-    same = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in (*account, "month")))
-    upto = Window.partitionBy(*account, "month").orderBy("date_dt", "exp_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = lines.withColumns({"line": F.count(F.lit(1)).over(upto), "sum": F.sum("net").over(upto)}).join(months, same)
+    upto = Window.partitionBy("key").orderBy("date_dt", "exp_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = spread(lines.select("*", key), count, "key")
+    numbered = dealt.withColumns({"line": F.count(F.lit(1)).over(upto), "sum": F.sum("net").over(upto)}).join(months.hint("merge"), "key")
     return numbered.join(people(members), "user_id", "left").select(
         "group_id", "user_id", "person", "exp_currency", (F.col("line") + F.col("lines_before")).alias("line_no"), "date_dt", "exp_id", "exp_desc",
         F.col("paid").cast(MONEY).alias("paid"), F.col("owed").cast(MONEY).alias("owed"), (F.col("sum") + F.col("net_before")).cast(MONEY).alias("balance"))

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlark.operators.balances import account_growth
+from ledgerlark.operators import settlement
 from ledgerlark.operators.settlement import restated_months, settled_balances
 
 MEMBERS = "user_id long, person string"
@@ -19,6 +20,24 @@ def test_settled_balances_use_the_newest_live_version_once(spark):
     assert out == {(1, 10, "ann", "CAD", D("5"), D("-5"), D("0")), (1, 11, None, None, D("-2"), D("0"), D("-2"))}
 
 
+def test_a_long_statement_is_sorted_by_more_tasks(spark, monkeypatch):
+    # Made-up shares of two members; every third has no currency.
+    fact = spark.range(600).selectExpr(
+        "id div 2 as exp_id", "id % 2 as user_id", "1L as group_id", "if(id % 3 = 0, null, 'CAD') as exp_currency", "cast(null as string) as creation_method",
+        "cast(id as decimal(18,2)) as paid_share", "cast(1 as decimal(18,2)) as owed_share", "cast(null as timestamp_ntz) as deleted_dt",
+        "timestamp_ntz'2024-01-01 00:00:00' as updated_dt", "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, cast(id div 2 as int)) as date_dt", "'tea' as exp_desc")
+    people = spark.createDataFrame([(0, "ann"), (1, "bo")], MEMBERS)
+    usual = sorted(map(str, settlement.member_statement(fact, people).collect()))
+    monkeypatch.setattr(settlement, "TASK_ROWS", 50)
+    assert settlement.spread(fact, 600, "exp_id").rdd.getNumPartitions() == 12
+    assert settlement.spread(fact, 100, "exp_id").rdd.getNumPartitions() == fact.rdd.getNumPartitions()
+    spread = settlement.member_statement(fact, people).collect()
+    assert sorted(map(str, spread)) == usual and len(usual) == 600
+    last = {(r.user_id, r.exp_currency): r for r in sorted(spread, key=lambda r: r.line_no)}
+    assert {k: (r.line_no, r.balance) for k, r in last.items()} == {
+        (u, c): (len(ids), D(sum(ids) - len(ids))) for u in (0, 1) for c in (None, "CAD") for ids in [[i for i in range(600) if i % 2 == u and (i % 3 == 0) == (c is None)]]}
+
+
 def test_restated_months_report_both_months_of_a_moved_expense(spark):
     schema = "group_id long, user_id long, exp_id long, date timestamp_ntz, owed_share_cad double"
     jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
