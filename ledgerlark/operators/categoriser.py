@@ -33,6 +33,8 @@ TOKEN = r"[\p{L}\p{N}_]+"
 TERM = r"[\p{L}\p{N}_]{2,}"
 HOLDOUT_SEED = 42
 HOLDOUT_TEST_SHARE = 0.25
+# Distinct examples that one training task takes. Each task reports a gradient of all terms and labels in every iteration.
+TASK_EXAMPLES = 50_000
 
 
 def labelled_history(stage: DataFrame, categories: DataFrame, since: str | None = None, more: tuple[str, ...] = ()) -> DataFrame:
@@ -166,14 +168,14 @@ def fit_categoriser(train: DataFrame, max_iter: int = 100) -> PipelineModel:
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     base = Pipeline(stages=[tok, cv, idx]).fit(grouped)
     counted = base.transform(grouped).cache()
-    n = counted.agg(F.sum("w")).first()[0] or 0.0
+    n, rows = counted.agg(F.coalesce(F.sum("w"), F.lit(0.0)), F.count(F.lit(1))).first()
     # document frequencies of all terms: one vector, summed where the rows are
     held = Binarizer(threshold=0.0, inputCol="tf", outputCol="held").transform(counted)
     df = held.agg(Summarizer.metrics("sum").summary(F.col("held"), F.col("w")).alias("s")).first()["s"]["sum"]
     scale = Vectors.dense(np.log((1.0 + n) / (1.0 + df.toArray())) + 1.0)
     weigh = ElementwiseProduct(inputCol="tf", outputCol="raw", scalingVec=scale)
     norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)
-    feats = norm.transform(weigh.transform(counted))
+    feats = norm.transform(weigh.transform(counted)).coalesce(max(1, -(-rows // TASK_EXAMPLES)))
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", family="multinomial",
                             regParam=1.0 / max(n, 1.0), elasticNetParam=0.0, standardization=False,
                             maxIter=max_iter, tol=1e-6)

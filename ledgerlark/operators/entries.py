@@ -94,19 +94,10 @@ def clean_expression(spark, rules: DataFrame, text: Column) -> Column:
 def clean_descriptions(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """One cleaned description per entry row.
 
-    Distinct bank texts are cleaned once; when that set is small enough it is
-    broadcast back to the rows (no shuffle of the rows, so a hot description
-    cannot skew a task), otherwise every row is cleaned in place.
+    Rows are cleaned where they are: most bank texts occur once, so a table of distinct
+    texts would be about as large as the entries and is not worth sending around.
     """
-    spark = entries.sparkSession
-    key = F.coalesce(F.col("bank_description"), F.lit(""))
-    distinct = entries.select(key.alias("bank_text")).distinct()
-    cleaned = distinct.select("bank_text", clean_expression(spark, rules, F.col("bank_text")).alias("description"))
-    small = broadcast_if_small(cleaned)
-    if small is cleaned:
-        return entries.select("row_id", clean_expression(spark, rules, F.col("bank_description")).alias("description"))
-    return entries.select("row_id", key.alias("bank_text")).join(small, "bank_text", "left").select(
-        "row_id", "description")
+    return entries.select("row_id", clean_expression(entries.sparkSession, rules, F.col("bank_description")).alias("description"))
 
 
 def validate_batches(entries: DataFrame) -> DataFrame:

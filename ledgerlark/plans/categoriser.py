@@ -122,15 +122,15 @@ def score_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorised(spark: SparkSession, folder: str, entries: DataFrame) -> DataFrame:
     """The category of each entry with a description: the most frequent past label for known texts
-    (confidence 1), the model's for the rest."""
+    (confidence 1), the model's for the rest. Texts grow with the entries, so their tables are never broadcast."""
     texts = entry_texts(entries)
     history = cat.labelled_history(staged(spark, folder), _categories(spark, folder))
     batch = texts.select(F.col("text").alias("exp_desc")).distinct()
     known = cat.most_frequent(cat.label_frequency(history.join(batch, "exp_desc", "left_semi")))
     known = known.select(F.col("exp_desc").alias("text"), F.col("label").alias("h_category"))
-    looked = texts.join(known, "text", "left")
+    looked = texts.join(known.hint("merge"), "text", "left")
     scored = score_texts(current_model(spark, folder), looked.where(F.col("h_category").isNull()).select("text"))
-    return looked.join(scored, "text", "left").select(
+    return looked.join(scored.hint("merge"), "text", "left").select(
         "row_id", "text",
         F.coalesce(F.col("h_category"), F.col("category")).alias("category"),
         F.when(F.col("h_category").isNotNull(), F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),

@@ -66,15 +66,16 @@ def filled_entries(spark: SparkSession, folder: str, entries: DataFrame) -> Data
     """Dated entries whose blank descriptions and categories are filled in; given cells stay.
 
     A description comes from the bank's text by the cleaning rules, a category from past spending or the categoriser.
+    What is joined by row has as many rows as the sheet, so it is never broadcast.
     """
     dated = entries.where("date is not null")
     cleaned = en.clean_descriptions(dated.where("description is null"), read_table(spark, folder, "cleaning_rules"))
     cleaned = cleaned.select("row_id", F.nullif("description", F.lit("")).alias("cleaned"))
-    described = dated.join(cleaned, "row_id", "left").withColumn("description", F.coalesce("description", "cleaned")).drop("cleaned")
+    described = dated.join(cleaned.hint("merge"), "row_id", "left").withColumn("description", F.coalesce("description", "cleaned")).drop("cleaned")
     found = categorised(spark, folder, described.where("category is null")).select(
         "row_id", F.col("category").alias("found"), "confidence", F.col("source").alias("found_source"))
     source = F.when(F.col("category").isNotNull(), "sheet").otherwise(F.col("found_source"))
-    return (described.join(found, "row_id", "left").withColumn("category_source", source)
+    return (described.join(found.hint("merge"), "row_id", "left").withColumn("category_source", source)
             .withColumn("category", F.coalesce("category", "found")).drop("found", "found_source"))
 
 
@@ -88,7 +89,7 @@ def import_bank_entries(spark: SparkSession, folder: str, warehouse: str | None
         empty = entries.limit(0).withColumns({"category_source": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
         return en.post_documents(empty, read_table(spark, folder, "members"), category_dimension(read_table(spark, folder, "category_tree")), FILLED)
     cells = overwrite_table(filled_entries(spark, folder, entries).select("row_id", *FILLED), root, "entry_cells")
-    ready = entries.drop("description", "category").join(cells, "row_id")
+    ready = entries.drop("description", "category").join(cells.hint("merge"), "row_id")
     return post(spark, folder, ready, f"{root}/entry_outbox", FILLED)
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlark.operators.entries import clean_descriptions
 from ledgerlark.plans import categoriser, entries
 from ledgerlark.sources.tables import read_table, table_path
 
@@ -50,6 +51,11 @@ def test_import_fills_blank_cells_only(spark, copy, tmp_path):
     assert {d["row_id"] for d in posted} == {i for i, row in out.items() if row.status == "ok"}
 
 
+def test_cleaned_texts_are_not_broadcast(spark, copy):
+    cleaned = clean_descriptions(read_table(spark, copy, "entry_rows"), read_table(spark, copy, "cleaning_rules"))
+    assert "Broadcast" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_follow_changed_labels(spark, copy):
     scores = lambda: {r.text: r.category for r in categoriser.score_descriptions(spark, copy).collect()}
     before = scores()
