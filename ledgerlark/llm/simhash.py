@@ -102,11 +102,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
                                      F.xxhash64("text").alias("text_hash")), "fingerprints")
     # copies collapse here, before any pair is looked for
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")).checkpoint()
-    roots = connected_components(close_pairs(distinct.select("fp"), max_bits))
-    grouped = distinct.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = grouped.select("fp", "root").join(smallest, "root").select("fp", "component_id")
-    return prints.join(classes, "fp").select(
+    roots = connected_components(close_pairs(distinct.select("fp"), max_bits)).select(F.col("node").alias("fp"), "root")
+    linked = distinct.join(roots.hint("merge"), "fp")
+    smallest = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    groups = linked.select("fp", "root").join(smallest, "root").select("fp", "component_id")
+    # there may be a fingerprint for every document: too many to pass through the driver for a broadcast
+    classes = stored(distinct.join(groups.hint("merge"), "fp", "left")
+                     .select("fp", F.coalesce("component_id", "least_id").alias("component_id")), "classes")
+    return prints.join(classes.hint("merge"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 

@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlark.llm import decontamination, licences, passages, simhash, url_filter
 from ledgerlark.llm.components import connected_components
@@ -63,6 +64,12 @@ def test_close_pairs_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_classes_of_near_duplicates_are_not_broadcast(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words and number "), F.col("id") % 30).alias("text"))
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(spark):
     base = prose(1, 400)
     edited = [*base[:200], "changed", *base[201:]]
