@@ -12,6 +12,12 @@ from ledgerlark.schemas import EXPENSE_COLUMNS
 SHARE_CELLS = ("new_paid_0", "new_owed_0", "new_paid_1", "new_owed_1")
 
 
+def named_expenses(edits: DataFrame, fact: DataFrame) -> DataFrame:
+    """``exp_id`` and ``date_dt`` of the expenses in ``fact`` that edit rows name: all that checks need to know of the fact."""
+    wanted = edits.select(F.trim(F.col("exp_id")).try_cast("bigint").alias("exp_id")).distinct()
+    return fact.select("exp_id", "date_dt").join(broadcast_if_small(wanted), "exp_id", "left_semi").distinct()
+
+
 def checked_edits(edits: DataFrame, fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Edit rows with parsed values and a ``reject_reason`` (null when usable).
 

@@ -12,7 +12,7 @@ from ledgerlark.plans.categoriser import categorised
 from ledgerlark.plans.expense_sync import stored_expenses
 from ledgerlark.sources.sinks import log, overwrite_table, run_warehouse, write_counted
 from ledgerlark.sources.tables import read_table
-from ledgerlark.sources.versions import months_in
+from ledgerlark.sources.versions import StoredFact, months_in
 
 DEFAULT_EDIT_TIME = "2027-01-02 00:00:00"
 
@@ -94,19 +94,22 @@ def import_bank_entries(spark: SparkSession, folder: str, warehouse: str | None
 
 
 def apply_bulk_edits(spark: SparkSession, folder: str, edit_time: str = DEFAULT_EDIT_TIME,
-                     warehouse: str | None = None) -> DataFrame:
+                     warehouse: str | None = None, fact: StoredFact | None = None) -> DataFrame:
     """Apply the edit sheet to the expense fact: write rejected rows with a reason, and the months of
-    edited expenses as a new version. Without an edit row nothing is written and the fact is returned."""
-    fact = stored_expenses(spark, folder, run_warehouse(spark, warehouse))
+    edited expenses as a new version. Without an edit row nothing is written and the fact is returned.
+
+    A run of several jobs hands its ``fact`` from one to the next."""
+    fact = fact or stored_expenses(spark, folder, run_warehouse(spark, warehouse))
     edits = read_table(spark, folder, "expense_edits")
     if edits.isEmpty():
         log.info("no edit rows: nothing written")
         return fact.read()
-    checked = ed.checked_edits(edits, fact.read(), category_dimension(read_table(spark, folder, "category_tree")))
+    named = overwrite_table(ed.named_expenses(edits, fact.read()), fact.warehouse, "expense_edit_targets")
+    checked = ed.checked_edits(edits, named, category_dimension(read_table(spark, folder, "category_tree")))
     write_counted(checked.where(F.col("reject_reason").isNotNull()).select(
         "row_id", "exp_id", "reject_reason"), f"{fact.warehouse}/expense_edit_rejects")
     plan = overwrite_table(ed.edit_plan(checked.where(F.col("reject_reason").isNull())), fact.warehouse, "expense_edit_plan")
-    months = months_in(fact.read().join(broadcast_if_small(plan.select("exp_id")), "exp_id", "left_semi"), "date_dt")
+    months = months_in(named.join(broadcast_if_small(plan.select("exp_id")), "exp_id", "left_semi"), "date_dt")
     if months:
         fact.store(ed.apply_edits(fact.read(months), plan, read_table(spark, folder, "members"), edit_time), months)
     return fact.read()

@@ -64,12 +64,13 @@ def merge_into_fact(rows: DataFrame, fact: StoredFact, run_date: str, null_safe:
 
 
 def sync_expense_changes(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
-                         null_safe: bool = False, warehouse: str | None = None) -> DataFrame:
+                         null_safe: bool = False, warehouse: str | None = None, fact: StoredFact | None = None) -> DataFrame:
     """Incremental expense sync: merge the documents changed lately into the expense fact.
 
     With a ``warehouse``, the fact is the one kept there, so daily runs build on each other.
+    A run of several jobs hands its ``fact`` from one to the next.
     """
-    fact = stored_expenses(spark, folder, run_warehouse(spark, warehouse))
+    fact = fact or stored_expenses(spark, folder, run_warehouse(spark, warehouse))
     return merge_into_fact(windowed_stage(spark, folder, fact.read(), run_date), fact, run_date, null_safe)
 
 

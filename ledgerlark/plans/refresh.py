@@ -23,11 +23,12 @@ def daily_refresh(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
     only months that have changed since the last refresh there.
     """
     root = run_warehouse(spark, warehouse)
-    sync_expense_changes(spark, folder, run_date, warehouse=root)
-    apply_bulk_edits(spark, folder, edit_time, root)
-    spending = sync_expense_changes(spark, folder, run_date, warehouse=root)
+    expenses = stored_expenses(spark, folder, root)
+    sync_expense_changes(spark, folder, run_date, fact=expenses)
+    apply_bulk_edits(spark, folder, edit_time, fact=expenses)
+    spending = sync_expense_changes(spark, folder, run_date, fact=expenses)
     income, balances, _ = (run_load(spark, folder, load, run_date, root) for load in (INCOME, BALANCES, INVESTMENTS))
-    return overview_of(spark, folder, spending, income, balances, totals=stored_totals(stored_expenses(spark, folder, root)))
+    return overview_of(spark, folder, spending, income, balances, totals=stored_totals(expenses))
 
 
 def restated_months(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerlark.operators.settlement import member_statement as statement_of
 from ledgerlark.operators.settlement import settled_balances
 from ledgerlark.operators.staging import stage_spending
 from ledgerlark.sources.tables import read_table
-from ledgerlark.sources.versions import StoredFact, months_in
+from ledgerlark.sources.versions import StoredFact
 
 STAGED_COLUMNS = [
     "date", "deleted_dt", "created_dt", "updated_dt", "exp_id", "group_id", "cat_id", "cat_name", "cat_name_new", "subcat_id",
@@ -128,7 +128,7 @@ def stored_totals(fact: StoredFact) -> DataFrame:
     if done < now:
         months = fact.changed_since(done) if done else None
         rows = spending_totals(fact.spark, fact.folder, fact.read(months))
-        totals.store(rows, months_in(fact.read(), fact.date) if months is None else months, now)
+        totals.store(rows, fact.months() if months is None else months, now)
     return totals.read()
 
 

@@ -9,7 +9,7 @@ list: it is never read, and its retry takes the same number. A warehouse has one
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,13 +80,28 @@ class StoredFact:
         """Months that ``version`` or a later one has written."""
         return sorted(month for number, months in self.newest().items() if number >= version for month in months)
 
+    @cached_property
+    def given_months(self) -> list[str]:
+        """Months of the given table. Jobs don't change it, so it is looked through once."""
+        if not exists(self.spark, table_path(self.folder, self.name)):
+            return []
+        return months_in(read_table(self.spark, self.folder, self.name), self.date)
+
+    def months(self) -> list[str]:
+        """Months of the given table and of all versions; the rows of some may have moved to others."""
+        return sorted({*self.given_months, *(month for listed in self.newest().values() for month in listed)})
+
     def read(self, months: list[str] | None = None) -> DataFrame:
-        """The current rows, or those of some months; folders of other months aren't opened."""
+        """The current rows, or those of some months; folders of other months aren't opened.
+
+        The given table isn't opened either when versions have all the months that it could add.
+        """
         chosen, columns = self.newest(), self.schema.names
         if exists(self.spark, table_path(self.folder, self.name)):
             rows = read_table(self.spark, self.folder, self.name).select(columns)
         else:
             rows = self.spark.createDataFrame([], self.schema)
+        listed_months = {month for listed in chosen.values() for month in listed}
         if chosen:
             rows = rows.where(~month_of(self.date).isin([month for listed in chosen.values() for month in listed]))
         if months is not None:
@@ -99,7 +114,8 @@ class StoredFact:
         stored = (self.spark.read.schema(layout).option("basePath", f"{self.path}/rows")
                   .parquet(*(f"{self.path}/rows/version={version}" for version in sorted(chosen))))
         wanted = ((F.col("version") == version) & F.col("month").isin(listed) for version, listed in chosen.items())
-        return rows.unionByName(stored.where(reduce(Column.__or__, wanted)).select(columns))
+        stored = stored.where(reduce(Column.__or__, wanted)).select(columns)
+        return stored if listed_months.issuperset(self.given_months if months is None else months) else rows.unionByName(stored)
 
     def store(self, rows: DataFrame, months: list[str], version: int | None = None) -> None:
         """Write ``rows``, all there are in ``months``, as a new version: by default, the next one."""

@@ -52,6 +52,15 @@ def test_bulk_edits(spark):
     assert out[(3, 10)]["updated_dt"] == dt.datetime(2024, 1, 5)
 
 
+def test_checks_need_only_the_expenses_that_edits_name(spark):
+    edits = spark.createDataFrame([(n, exp_id, "yes", *[None] * 9) for n, exp_id in enumerate((" 1 ", "1", "99", "x", None))], EDITS)
+    cats = spark.createDataFrame([], "cat_name_subcat_name string, subcat_id long, subcat_name string")
+    named = ed.named_expenses(edits, fact(spark).union(fact(spark)))
+    assert [(r.exp_id, r.date_dt) for r in named.collect()] == [(1, dt.datetime(2024, 1, 5))]
+    reasons = lambda known: {r.row_id: r.reject_reason for r in ed.checked_edits(edits, known, cats).collect()}
+    assert reasons(named) == reasons(fact(spark)) == {0: None, 1: None, **dict.fromkeys((2, 3, 4), "unknown_expense")}
+
+
 def test_share_mismatch_and_history(spark):
     def doc(i, updated, cost, shares, deleted=None):
         return (i, 1, "2024-01-05T12:00:00Z", "2024-01-05T12:00:00Z", updated, deleted, "t", None, None, cost, "CAD",

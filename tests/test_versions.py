@@ -11,7 +11,7 @@ from ledgerlark.operators.merge import merge_rows
 from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact, stored_expenses, sync_expense_changes, windowed_stage
 from ledgerlark.plans.refresh import daily_refresh
 from ledgerlark.plans.reports import overview_of, stored_totals
-from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_DOC
+from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT
 from ledgerlark.sources.tables import read_table
 
 RUN = "2027-01-01"
@@ -41,6 +41,22 @@ def test_load_writes_only_changed_months(spark, tmp_path):
     assert fact.next_version() == 3
 
 
+def test_given_table_is_opened_only_for_months_that_no_version_has(spark, tmp_path):
+    days = ["2024-01-05", "2024-02-05", "2024-02-05", None]  # made-up rows, one twice and one without a date
+    given = spark.createDataFrame([(1, day) for day in days], "exp_id long, day string")
+    columns = [F.col("exp_id") if f.name == "exp_id" else F.col("day").cast(f.dataType).alias(f.name) if f.name == "date_dt"
+               else F.lit(None).cast(f.dataType).alias(f.name) for f in EXPENSE_FACT.fields]
+    given.select(columns).write.parquet(str(tmp_path / "expense_fact.parquet"))
+    open_fact = lambda: stored_expenses(spark, str(tmp_path), str(tmp_path / "w"))
+    opened = lambda frame: any("expense_fact.parquet" in path for path in frame.inputFiles())
+    before = rows(open_fact().read())
+    for months, left in ((["2024-01", "2024-02"], True), (["none"], False)):
+        open_fact().store(open_fact().read(months), months)
+        assert rows(open_fact().read()) == before and opened(open_fact().read()) == left
+        assert not opened(open_fact().read(["2024-02"])) and open_fact().read(["2024-02"]).count() == 2
+    assert open_fact().months() == ["2024-01", "2024-02", "none"]
+
+
 def test_stored_sync_equals_one_merge(spark, tiny, tmp_path):
     fact = read_table(spark, tiny, "expense_fact")
     expected = rows(merge_rows(fact, windowed_stage(spark, tiny, fact, RUN), expense_spec(), RUN))
