@@ -8,10 +8,10 @@ import pytest
 
 from ledgerlark.operators.documents import stage_rows
 from ledgerlark.operators.merge import merge_rows
-from ledgerlark.plans import reports
+from ledgerlark.plans import expense_sync, reports
 from ledgerlark.plans.expense_sync import expense_backfill, expense_spec, read_documents
 from ledgerlark.plans.sheets import LOADS, run_load
-from ledgerlark.schemas import EXPENSE_COLUMNS
+from ledgerlark.schemas import EXPENSE_COLUMNS, EXPENSE_DOC
 from ledgerlark.sources.tables import read_table
 from ledgerlark.streaming.sheets import stream_sheet_loads
 
@@ -56,6 +56,22 @@ def test_backfill_equals_one_merge_of_every_document(spark, tiny):
     assert rows(expense_backfill(spark, tiny, RUN)) == rows(merged)
 
 
+def test_backfill_loads_all_quarters_in_one_pass(spark, tmp_path, monkeypatch):
+    # made-up expense: its newest version lies in an earlier quarter; another document comes twice, and one has no date
+    document = lambda i, date, updated, cost: (i, 1, date, "2024-01-01T00:00:00Z", updated, None, "tea", None, None, cost, "CAD",
+                                               (11, "Dining out"), [(10, "n", None, "0.00", cost, cost), (None, "n", None, "0.00", cost, cost)])
+    docs = [document(1, "2024-08-05T00:00:00Z", "2024-08-06T00:00:00Z", "1.00"), document(1, "2024-02-05T00:00:00Z", "2024-09-01T00:00:00Z", "2.00"),
+            *[document(2, "2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z", "3.00")] * 2, document(3, None, "2025-01-02T00:00:00Z", "4.00")]
+    spark.createDataFrame(docs, EXPENSE_DOC).write.parquet(str(tmp_path / "expense_docs.parquet"))
+    spark.createDataFrame([(1, "Home")], "group_id long, group_name string").write.parquet(str(tmp_path / "members.parquet"))
+    written, write = [], expense_sync.write_counted
+    monkeypatch.setattr(expense_sync, "write_counted", lambda rows, path, *more, **named: written.append(path) or write(rows, path, *more, **named))
+    result = expense_backfill(spark, str(tmp_path), RUN, str(tmp_path / "w"))
+    assert sorted((r.exp_id, r.user_id or 0, str(r.exp_cost)) for r in result.collect()) == [(1, 0, "2.00"), (1, 10, "2.00"), (2, 0, "3.00"), (2, 10, "3.00")]
+    assert written == [f"{tmp_path}/w/expense_backfill_stage"]
+    assert spark.read.parquet(written[0]).isEmpty() and spark.read.parquet(f"{tmp_path}/w/expense_stage").isEmpty()
+
+
 def test_sheet_stream_equals_the_three_loads(spark, tiny, tmp_path):
     columns = ["group_id", "date_dt", "source", "category", "person", "amount", "currency", "process", "etl_insert_dt", "etl_update_dt"]
     streamed = stream_sheet_loads(spark, tiny, RUN, str(tmp_path))
