@@ -57,4 +57,5 @@ def stream_expense_changes(spark: SparkSession, folder: str, run_date: str = DEF
     """
     work = work_dir or stream_folder(spark, folder, "expense-feed")
     start(spark, table_path(folder, "expense_docs"), read_table(spark, folder, "members"), work).awaitTermination()
-    return merge_into_fact(changes(spark, work), stored_expenses(spark, folder, run_warehouse(spark, warehouse)), run_date)
+    fact = stored_expenses(spark, folder, run_warehouse(spark, warehouse))
+    return merge_into_fact(changes(spark, work), fact, run_date, written=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlark.operators import documents as docs_op
 from ledgerlark.operators import sheets as sh
 from ledgerlark.operators.merge import merge_counts, merge_rows, split_by_keys
+from ledgerlark.plans import expense_sync
 from ledgerlark.plans.expense_sync import expense_spec, merge_into_fact, stored_expenses
 from ledgerlark.schemas import BALANCE_FACT, EXPENSE_COLUMNS, EXPENSE_DOC, EXPENSE_FACT, EXPENSE_KEYS, INCOME_FACT
 from ledgerlark.sources.versions import completed
@@ -123,6 +124,18 @@ def test_stream_restart_equals_one_merge(spark):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_stream_merges_from_its_state_without_a_copy(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([doc(1, "2024-01-06T00:00:00Z"), doc(1, "2024-02-06T00:00:00Z", cost="12.00")], EXPENSE_DOC).coalesce(1).write.parquet(
+        str(tmp_path / "expense_docs.parquet"))
+    members(spark).write.parquet(str(tmp_path / "members.parquet"))
+    written, write = [], expense_sync.write_counted
+    monkeypatch.setattr(expense_sync, "write_counted", lambda rows, path, *more: written.append(path) or write(rows, path, *more))
+    for _ in range(2):  # the second call finds no new documents
+        fact = expense_stream.stream_expense_changes(spark, str(tmp_path), RUN, str(tmp_path / "job"), str(tmp_path / "w"))
+        assert sorted((r.user_id, r.exp_cost) for r in fact.collect()) == [(10, Decimal("12.00")), (11, Decimal("12.00"))]
+    assert not written and spark.read.parquet(f"{tmp_path}/w/expense_stage").isEmpty()
+
+
 def test_merges_build_on_the_current_version(spark):
     warehouse = tempfile.mkdtemp(prefix="warehouse-test-")
     stored = stored_expenses(spark, warehouse, warehouse)
